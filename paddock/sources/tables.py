@@ -94,6 +94,11 @@ class LayerStore:
             f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS "
             f"SELECT * FROM parquet.`{path}`")
 
+    def register_path(self, layer: str, table: str, path: str) -> None:
+        """Point a table name at a folder written by a streaming sink."""
+        self.ensure_layers()
+        self._point(layer, table, path)
+
     def attach(self) -> list[str]:
         """Register the latest committed version of every stored table by name."""
         self.ensure_layers()

@@ -10,13 +10,14 @@ the drivers by countback. Sprints add points but never wins or podiums.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import countback_order, number_in_order
-from paddock.plans.silver import SilverFrames, fresh_store, load
+from paddock.plans.silver import SPECS, SilverFrames, fresh_store, load
 from paddock.session import cut_lineage
 from paddock.sources.datasets import read_table
 from paddock.sources.tables import LayerStore
@@ -215,3 +216,44 @@ def run_layered_in_order(spark: SparkSession, tables_dir: str, season: int = 202
     store.upsert("silver", STANDINGS_TABLE, rows, ["race_id", "driver_id"],
                  repeated_keys="replace")
     return gold_job(store, frames, season, points=store.read("silver", STANDINGS_TABLE))
+
+
+def full_refresh(store: LayerStore, reload_bronze, season: int) -> LayerStore:
+    """Discard every layer table and load checkpoint, then rebuild from scratch.
+
+    The layer schemas are dropped with their table names, and the rebuild
+    moves to a fresh root, so old data, old versions and old stream
+    checkpoints are left behind together and no stale or duplicate row can
+    survive. ``reload_bronze(new_store)`` fills bronze again; silver, weekend
+    points and gold for ``season`` follow. Returns the new store.
+    """
+    store.drop_all()
+    fresh = LayerStore(store.spark, f"{store.root}-refresh-{uuid.uuid4().hex[:8]}", store.prefix)
+    fresh.ensure_layers()
+    reload_bronze(fresh)
+    for name in ("drivers", "races", "results", "sprint_results"):
+        load(fresh, name, fresh.read("bronze", SPECS[name].bronze))
+    frames = SilverFrames(fresh.spark, None, fresh)
+    rows = weekend_points(frames["results"], frames["sprint_results"])
+    fresh.upsert("silver", STANDINGS_TABLE, rows, ["race_id", "driver_id"], repeated_keys="replace")
+    gold_job(fresh, frames, season, points=fresh.read("silver", STANDINGS_TABLE))
+    return fresh
+
+
+def run_full_refresh(spark: SparkSession, tables_dir: str, season: int = 2024) -> DataFrame:
+    """Gold standings after earlier runs left stale rows and a full refresh rebuilt all layers."""
+    store = fresh_store(spark, "refresh")
+    frames = SilverFrames(spark, tables_dir, store)
+    bulk = read_table(spark, tables_dir, "results")
+    first = bulk.agg(F.min("ingestion_date").alias("_first"))
+    load(store, "results", bulk.join(F.broadcast(first),
+                                     bulk["ingestion_date"] == first["_first"], "left_semi"))
+    load(store, "results", bulk)
+    gold_job(store, frames, season - 1)
+    gold_job(store, frames, season)
+
+    def reload_bronze(target: LayerStore) -> None:
+        for name in ("drivers", "races", "results", "sprint_results"):
+            target.publish("bronze", name, read_table(spark, tables_dir, name))
+
+    return full_refresh(store, reload_bronze, season).read("gold", STANDINGS_TABLE)

@@ -1,26 +1,24 @@
 """Reducing repeated rows per key.
 
 Bronze is append-only: a key may be delivered again later, sometimes corrected,
-and some rows are loaded twice in one batch. Both reductions here are single
-aggregations over a struct, so Spark combines rows map-side before the shuffle
-and no key ever has to be collected into one buffer.
+and some rows are loaded twice in one batch. Each reduction numbers the rows of
+a key in a total order and keeps the first. Spark plans the ``= 1`` filter as a
+window group limit, applied before the shuffle as well as after it, so repeated
+deliveries are dropped map-side and a key's rows never need to fit in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool) -> DataFrame:
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    ranked = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    agg = F.max(ranked) if largest else F.min(ranked)
-    picked = df.groupBy(*keys).agg(agg.alias("_picked"))
-    return picked.select(*keys, *[F.col(f"_picked.{c}").alias(c) for c in [*order, *rest]]) \
-                 .select(*df.columns)
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep the first row of every key in ``order``; NULL keys group together."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], loaded_at: str = "ingestion_date",
@@ -29,29 +27,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], loaded_at: str = "ingesti
 
     The survivor has the latest ``loaded_at``; among rows sharing it, the
     greatest by ``tie_break`` (default: the other columns in column order),
-    with NULL lowest. Identical rows collapse to one. NULL keys group together.
+    with NULL lowest. Identical rows collapse to one.
     """
     others = [c for c in df.columns if c not in keys and c != loaded_at]
-    order = [loaded_at, *(tie_break if tie_break is not None else others)]
-    return _pick(df, keys, order, largest=True)
+    breaks = list(tie_break if tie_break is not None else others)
+    order = [F.col(loaded_at).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in breaks]]
+    return keep_first(df, keys, order)
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], loaded_at: str = "ingestion_date",
                      tie_break: Sequence[str] | None = None) -> DataFrame:
-    """Keep the earliest delivery of every key.
-
-    Among rows sharing the earliest ``loaded_at`` the greatest by ``tie_break``
-    (default: the other columns in column order) wins, NULL lowest. The load
-    time is negated so that a single max() over one struct decides both.
-    """
-    breaks = list(tie_break if tie_break is not None else
-                  [c for c in df.columns if c not in keys and c != loaded_at])
-    rest = [c for c in df.columns if c not in keys and c != loaded_at and c not in breaks]
-    ranked = F.struct((-F.unix_micros(F.col(loaded_at))).alias("_neg"),
-                      *[F.col(c) for c in breaks], F.col(loaded_at), *[F.col(c) for c in rest])
-    picked = df.groupBy(*keys).agg(F.max(ranked).alias("_picked"))
-    return picked.select(*keys, *[F.col(f"_picked.{c}").alias(c)
-                                  for c in [*breaks, loaded_at, *rest]]).select(*df.columns)
+    """Keep the earliest delivery of every key; ties go to the greatest ``tie_break``."""
+    others = [c for c in df.columns if c not in keys and c != loaded_at]
+    breaks = list(tie_break if tie_break is not None else others)
+    order = [F.col(loaded_at).asc_nulls_last(), *[F.col(c).desc_nulls_last() for c in breaks]]
+    return keep_first(df, keys, order)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -60,4 +50,4 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     With a unique ``order_by`` column (such as a result id) the survivor is fixed,
     unlike ``dropDuplicates``, whose survivor is arbitrary.
     """
-    return _pick(df, keys, order_by, largest=False)
+    return keep_first(df, keys, [F.col(c).asc_nulls_first() for c in order_by])

@@ -139,7 +139,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 0, id_column: str = "do
         settle()
         yield from flush()
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")) \
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.encode(text_column, "UTF-8").alias("text")) \
         .mapInArrow(run, PIECES)
 
 

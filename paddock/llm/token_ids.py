@@ -1,9 +1,10 @@
-"""Token ids of whole texts, with a cache of words.
+"""Token ids of whole texts, with caches of words and stems.
 
-Both public vocabularies used here never merge across the start of a word, so
-a text's ids are those of its words in a row. Looking words up in a cache makes
-that several times faster than running the tokenizer over every text. Texts
-whose white space the tokenizer might treat as a unit go to it whole.
+Byte-level vocabularies never merge across the start of a word, so a text's ids
+are those of its words in a row. Words are looked up in a cache; a new word of
+Latin letters and closing punctuation goes to the vocabulary's merge model in
+these two parts, any other through the whole tokenizer. This makes the same ids
+several times faster than running the tokenizer over every text.
 """
 
 from __future__ import annotations
@@ -13,33 +14,34 @@ import re
 
 import numpy as np
 
-# Entries per cache and process; a full cache starts anew.
-CACHED_WORDS = 250_000
-CACHED_STEMS = 450_000
+# Entries per cache and process, about 200 bytes each; a full cache starts anew.
+CACHED_WORDS, CACHED_STEMS = 700_000, 900_000
 
-# A letters-only stem, then ASCII punctuation without the apostrophe, which
-# starts contractions. The two are always separate units to the tokenizers.
-_STEM = re.compile(r"( ?[^\W\d_]+)([!#$%&()*+,\-./:;=?@|~]+)?")
-_WIDE_SPACE = re.compile(r"\s\s|[^\S ] | [^\S ]")
+# Latin letters that lower-case to one letter, then ASCII punctuation without
+# the apostrophe, which starts contractions.
+_STEM = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!#$%&()*+,\\-./:;=?@|~]*)")
+# Byte-level vocabularies write bytes as characters: printable Latin-1 ones as
+# themselves, the others as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
 
-_loaded: dict[str, TokenIds] = {}
+_loaded: dict[str, "TokenIds"] = {}
 
 
 class TokenIds:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
-
-    ``lower_words`` is for vocabularies that lower-case and drop white space;
-    otherwise a space belongs to the word after it.
-    """
+    """Encodes UTF-8 texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.lower_words = self.tokenizer.normalizer is not None
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        # a vocabulary with a normalizer lower-cases and drops white space;
+        # otherwise a space belongs to the word after it
+        self.folds = self.tokenizer.normalizer is not None
+        self.words: dict[bytes, bytes | None] = {}
+        self.stems: dict[str, bytes] = {"": b""}
 
     @classmethod
     def load(cls, path: str) -> TokenIds:
@@ -48,51 +50,59 @@ class TokenIds:
             _loaded[path] = cls(path)
         return _loaded[path]
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Add new words; only stems and odd words not met before are encoded."""
-        stems, split, fold = self.stems, {}, self.lower_words
-        for word in words:
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _stem(self, stem: str) -> bytes:
+        """Ids of one unit of the merge model, which may start with a space."""
+        ids = self.stems.get(stem)
+        if ids is None:
+            written = stem.encode().decode("latin-1").translate(_BYTES)
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+            if len(self.stems) >= CACHED_STEMS:
+                self.stems = {"": b""}
+            self.stems[stem] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a word and the space before it; None if white space makes it depend on its neighbours."""
+        if not self.folds and (not word or word[0].isspace()):
+            return None
+        if self.folds:
             m = _STEM.fullmatch(word)
-            if m and m[1].lstrip(" ").isalpha() and "Σ" not in word:
-                split[word] = (m[1].lower() if fold else m[1], m[2] or "")
-            else:
-                split[word] = (word, "")
-        new = list({part for parts in split.values() for part in parts if part not in stems})
-        if len(stems) + len(new) > CACHED_STEMS:
-            stems.clear()
-            new = list({part for parts in split.values() for part in parts})
-        stems.update(zip(new, self._whole(new)))
-        if len(self.words) + len(words) > CACHED_WORDS:
-            self.words.clear()
-        self.words.update((word, stems[a] + stems[b]) for word, (a, b) in split.items())
-
-    def encode(self, text: str | None) -> bytes:
+            return self._stem(m[1].lower()) + self._stem(m[2]) if m else self._whole(word)
+        ids, lead = b"", " "
+        for line in word.split("\n"):  # a line end between two words is a unit
+            if not (m := _STEM.fullmatch(line)):
+                return self._whole(" " + word)
+            ids += (b"" if lead else self._stem("\n")) + self._stem(lead + m[1]) + self._stem(m[2])
+            lead = ""
+        return ids
+
+    def encode(self, text: bytes | None) -> bytes:
         """The ids of one text; none for NULL."""
         if not text:
             return b""
-        if self.lower_words:
-            words = text.split()
-        elif _WIDE_SPACE.search(text):
-            return self._whole([text])[0]
+        if self.folds:
+            words, first = text.split(), b""
         else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
+            start, *words = text.split(b" ")
+            first = self._whole(start.decode())
         known = self.words
         try:
-            return b"".join([known[word] for word in words])
+            return first + b"".join([known[word] for word in words])
         except KeyError:
-            new = [word for word in set(words) if word not in known]
-        if len(new) > CACHED_WORDS // 4:
-            return self._whole([text])[0]
-        self._learn(new)
-        known = self.words
-        if len(known) <= len(new):  # it started anew: the text's other words went too
-            self._learn([word for word in set(words) if word not in known])
-        return b"".join([known[word] for word in words])
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            for word in words:
+                if word not in known:
+                    known[word] = self._word(word.decode())
+        except TypeError:
+            return self._whole(text.decode())
+        try:
+            return first + b"".join([known[word] for word in words])
+        except TypeError:
+            return self._whole(text.decode())
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -66,7 +66,7 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int, id_column: str, text
                     [part.column(0), pa.array([len(x) // (2 if narrow else 4) for x in ids], pa.int64()),
                      pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
 
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")) \
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.encode(text_column, "UTF-8").alias("text")) \
         .mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 

@@ -28,6 +28,20 @@ _BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))
 _loaded: dict[str, "TokenIds"] = {}
 
 
+class Cache(dict):
+    """Values of ``make(key)``, made at first use; starts anew at ``limit`` entries."""
+
+    def __init__(self, make, limit: int):
+        super().__init__()
+        self.make, self.limit = make, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[key] = self.make(key)
+        return value
+
+
 class TokenIds:
     """Encodes UTF-8 texts to little-endian unsigned 32-bit ids, without special tokens."""
 
@@ -40,8 +54,8 @@ class TokenIds:
         # a vocabulary with a normalizer lower-cases and drops white space;
         # otherwise a space belongs to the word after it
         self.folds = self.tokenizer.normalizer is not None
-        self.words: dict[bytes, bytes | None] = {}
-        self.stems: dict[str, bytes] = {"": b""}
+        self.words = Cache(lambda word: self._word(word.decode()), CACHED_WORDS)
+        self.stems = Cache(self._stem, CACHED_STEMS)
 
     @classmethod
     def load(cls, path: str) -> TokenIds:
@@ -55,14 +69,8 @@ class TokenIds:
 
     def _stem(self, stem: str) -> bytes:
         """Ids of one unit of the merge model, which may start with a space."""
-        ids = self.stems.get(stem)
-        if ids is None:
-            written = stem.encode().decode("latin-1").translate(_BYTES)
-            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
-            if len(self.stems) >= CACHED_STEMS:
-                self.stems = {"": b""}
-            self.stems[stem] = ids
-        return ids
+        written = stem.encode().decode("latin-1").translate(_BYTES)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
 
     def _word(self, word: str) -> bytes | None:
         """Ids of a word and the space before it; None if white space makes it depend on its neighbours."""
@@ -70,12 +78,12 @@ class TokenIds:
             return None
         if self.folds:
             m = _STEM.fullmatch(word)
-            return self._stem(m[1].lower()) + self._stem(m[2]) if m else self._whole(word)
+            return self.stems[m[1].lower()] + self.stems[m[2]] if m else self._whole(word)
         ids, lead = b"", " "
         for line in word.split("\n"):  # a line end between two words is a unit
             if not (m := _STEM.fullmatch(line)):
                 return self._whole(" " + word)
-            ids += (b"" if lead else self._stem("\n")) + self._stem(lead + m[1]) + self._stem(m[2])
+            ids += (b"" if lead else self.stems["\n"]) + self.stems[lead + m[1]] + self.stems[m[2]]
             lead = ""
         return ids
 
@@ -88,19 +96,8 @@ class TokenIds:
         else:
             start, *words = text.split(b" ")
             first = self._whole(start.decode())
-        known = self.words
-        try:
-            return first + b"".join([known[word] for word in words])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = self._word(word.decode())
-        except TypeError:
-            return self._whole(text.decode())
         try:
-            return first + b"".join([known[word] for word in words])
+            return first + b"".join(map(self.words.__getitem__, words))
         except TypeError:
             return self._whole(text.decode())
 

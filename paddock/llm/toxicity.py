@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.common import read_table, stage
+from paddock.llm.token_ids import Cache
 
 # Learning uses at most about this many labelled texts, chosen by hash of their id.
 TRAINING_TEXTS = 20_000
@@ -99,24 +100,20 @@ def features(docs: DataFrame, lexicon: dict[str, float], text_column: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores, known = shared.value, {}
+        scores = shared.value
 
         def learn(word: bytes) -> bytes:
             plain, disguised = bare(word.decode("utf-8", "replace"))
             score = max((scores.get(s, 0.0) for s in stems(plain)), default=0.0) if plain else 0.0
             return bytes([min(255, round(4 * score)), 2 * (plain in SECOND_PERSON) + disguised])
 
+        known = Cache(learn, CACHED_WORDS)
         for batch in batches:
             rows = []
             for value in batch.column(text_column):
                 text = value.as_py() or b""
                 words = text.split()
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                for word in set(words):
-                    if word not in known:
-                        known[word] = learn(word)
-                codes = np.frombuffer(b"".join([known[w] for w in words]), np.uint8).reshape(-1, 2)
+                codes = np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint8).reshape(-1, 2)
                 score, n, size = codes[:, 0] / 4.0, max(len(words), 1), max(len(text), 1)
                 hits = np.flatnonzero(score >= 2 * LEAST_SCORE)
                 near = 0.0

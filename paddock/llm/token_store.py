@@ -3,7 +3,8 @@
 Ids are replaced by their frequency rank over the whole corpus, so that common
 ids take one byte. Each document's ranks are coded in whole bytes, one to four
 each, with the byte counts held apart as two bits per id. Decoding is a table
-lookup per control byte: which data bytes belong to each of its four ids.
+lookup per control byte: which data bytes belong to each of its four ids. A
+document's last control byte is filled up with ids of rank 0.
 
 Shards are Parquet part files with one row per document. Documents ascend by id
 within and across shards, and each row says how many ids precede it in its shard.
@@ -26,27 +27,48 @@ from paddock.session import new_run_root
 # A broadcast ranking has one entry per id of the vocabulary, of at most this many ids.
 MOST_IDS = 1 << 22
 
-# For each control byte: the byte counts of its four ids, and their sum.
-_COUNTS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+# Documents coded at a time within a batch.
+CODED_AT_ONCE = 2000
 
+# For each control byte, which of 16 bytes the data holds: one to four for each of its four ids.
+_HELD = np.arange(4) < (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None] + 1
+_DATA_BYTES = _HELD.sum((1, 2))
 
-def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of an array of unsigned 32-bit ranks."""
-    ranks = np.ascontiguousarray(ranks, "<u4")
-    counts = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    two_bits = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    two_bits[:len(ranks)] = counts - 1
-    control = (two_bits.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < counts[:, None]]
-    return control.tobytes(), data.tobytes()
 
+def encode_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Control and data bytes of unsigned 32-bit ranks, a multiple of four of them."""
+    size = (ranks > 0xFF).astype(np.uint8)
+    size += ranks > 0xFFFF
+    size += ranks > 0xFFFFFF
+    size = size.reshape(-1, 4)
+    control = size[:, 0] | size[:, 1] << 2 | size[:, 2] << 4 | size[:, 3] << 6
+    return control, ranks.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4, 4)[_HELD[control]]
 
-def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` ranks behind :func:`encode_ranks`."""
-    counts = _COUNTS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    out = np.zeros((n, 4), np.uint8)
-    out[np.arange(4) < counts[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").reshape(-1)
+
+def decode_ranks(control: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The ranks behind :func:`encode_ranks`."""
+    out = np.zeros((len(control), 4, 4), np.uint8)
+    out[_HELD[control]] = data
+    return out.reshape(-1).view("<u4")
+
+
+def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary column, and where each value starts and the last one ends."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column from its bytes and the end of each value."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _places(counts: np.ndarray) -> np.ndarray:
+    """Positions of all ids when each document is padded to a multiple of four."""
+    padding = -counts % 4
+    return np.arange(counts.sum()) + np.repeat(np.cumsum(padding) - padding, counts)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
@@ -70,8 +92,10 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int, id_column: str, text
         .mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
-def _unpack(ids: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4")
+def _ids(column: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The ids of all documents of a batch."""
+    data, _ = _bytes_of(column)
+    return np.ascontiguousarray(data).view("<u2" if len(data) == 2 * counts.sum() else "<u4")
 
 
 def id_counts(tokens: DataFrame) -> DataFrame:
@@ -80,13 +104,9 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for n, ids in zip(batch.column(0), batch.column(1)):
-                found = np.bincount(_unpack(ids.as_py(), n.as_py()))
-                if len(found) > len(total):
-                    found[:len(total)] += total
-                    total = found
-                else:
-                    total[:len(found)] += found
+            found = np.bincount(_ids(batch.column(1), batch.column(0).to_numpy()), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "count"])
 
@@ -103,7 +123,7 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, id
     each other. An empty table gives an empty store. Other columns are ignored.
     """
     spark = docs.sparkSession
-    tokens = stage(tokenize(docs, vocabulary, end_id, id_column, text_column), "token-ids")
+    tokens = stage(tokenize(docs, vocabulary, end_id, id_column, text_column), "token-ids", "snappy")
     counted = id_counts(tokens).orderBy(F.desc("count"), "id").limit(MOST_IDS)
     ranking = [row.id for row in counted.collect()]
     spark.createDataFrame([(ranking,)], "ids array<long>").write.parquet(f"{path}/ranking")
@@ -113,14 +133,21 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            counts = batch.column(1).to_numpy()
-            coded = [encode_ranks(ranks_of.value[_unpack(ids.as_py(), n)]) for n, ids in zip(counts, batch.column(2))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(counts), shard)), batch.column(0), pa.array(before + np.cumsum(counts) - counts),
-                 batch.column(1), pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
-                ["shard", "doc_id", "before", "n_tokens", "control", "data"])
-            before += int(counts.sum())
+        for whole in batches:
+            for at in range(0, len(whole), CODED_AT_ONCE):
+                batch = whole.slice(at, CODED_AT_ONCE)
+                counts = batch.column(1).to_numpy()
+                groups = -(-counts // 4)
+                padded = np.zeros(4 * groups.sum(), "<u4")
+                padded[_places(counts)] = ranks_of.value[_ids(batch.column(2), counts)]
+                control, data = encode_ranks(padded)
+                ends = np.cumsum(groups)
+                data_ends = np.concatenate([[0], np.cumsum(_DATA_BYTES[control])])[ends]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(counts), shard)), batch.column(0), pa.array(before + np.cumsum(counts) - counts),
+                     batch.column(1), _binary(control, ends), _binary(data, data_ends)],
+                    ["shard", "doc_id", "before", "n_tokens", "control", "data"])
+                before += int(counts.sum())
 
     tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "ids").mapInArrow(
         run, "shard long, doc_id long, before long, n_tokens long, control binary, data binary") \
@@ -139,14 +166,15 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     first = dict(zip([row.shard for row in sums], np.cumsum([0] + [row.n for row in sums]).tolist()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = [first[shard] + before for shard, before in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())]
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                ids = [ids_of.value[decode_ranks(control.as_py(), data.as_py(), n.as_py())].tobytes()
-                       for n, control, data in zip(*part.columns[3:])]
+        for whole in batches:
+            for at in range(0, len(whole), CODED_AT_ONCE):
+                batch = whole.slice(at, CODED_AT_ONCE)
+                shard, before, counts = (batch.column(i).to_numpy() for i in (0, 2, 3))
+                ranks = decode_ranks(_bytes_of(batch.column(4))[0], _bytes_of(batch.column(5))[0])
+                ids = ids_of.value[ranks[_places(counts)]]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(1), pa.array(starts[at:at + 1000], pa.int64()), part.column(3), pa.array(ids, pa.binary())],
+                    [batch.column(1), pa.array(before + np.array([first[s] for s in shard.tolist()], np.int64)),
+                     batch.column(3), _binary(ids.view(np.uint8), 4 * np.cumsum(counts))],
                     ["doc_id", "start", "n_tokens", "ids"])
 
     return shards.select("shard", "doc_id", "before", "n_tokens", "control", "data") \

@@ -192,8 +192,10 @@ def components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     grouped = connected_components(ends, links).select(F.col("id").alias("print"), "component")
     firsts = nodes.join(grouped, "print").groupBy("component").agg(F.min("first").alias("group_first"))
-    lookup = nodes.join(grouped.join(firsts, "component"), "print", "left") \
-        .select("print", F.coalesce("group_first", "first").alias("first"))
+    # written first, so that the join below has no other step in its stages and
+    # Spark can split the partition of a fingerprint that very many documents share
+    lookup = stage(nodes.join(grouped.join(firsts, "component"), "print", "left")
+                   .select("print", F.coalesce("group_first", "first").alias("first")), "simhash-groups")
     return printed.join(lookup, "print").select(
         "doc_id", "text_key", "print", F.col("first.doc_id").alias("component_id"),
         F.col("first.text_key").alias("component_key"))

@@ -118,12 +118,16 @@ def mix(docs: DataFrame, size: Column, quality: Column, weights: Sequence[float]
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, with the same columns."""
+    """The rows of ``docs`` as often as the mix takes them, with the same columns.
+
+    Rows equal in id and text share their copies: each gets the mean number,
+    rounded up or down at random where it is no whole number.
+    """
     taken = mix(docs, word_count(F.col("text")), quality_weight(F.col("text")), **options) \
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")) \
         .agg((F.sum("copies") / F.count(F.lit(1))).alias("_copies"))
     keyed = docs.join(taken.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
-    return keyed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil("_copies").cast("int")))) \
+    return keyed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.floor(F.col("_copies") + F.rand(7)).cast("int")))) \
         .select(*docs.columns)
 
 

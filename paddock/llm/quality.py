@@ -148,7 +148,7 @@ def within_bands(language: Column) -> Column:
         floor = F.when(F.col("n_tokens") >= tokens, bits).otherwise(floor)
     # scripts with a token per character spread differently
     floor = F.when(F.col("other_script") > 0.3, floor / 2).otherwise(floor)
-    fertility = F.col("word_chars") / F.col("n_tokens")
+    fertility = F.try_divide("word_chars", "n_tokens")
     return (F.col("n_tokens") < ENTROPY_FLOOR[0][0]) | (
         fertility.between(band[0], band[1]) & (F.col("byte_tokens") <= band[2] * F.col("n_tokens"))
         & (F.col("entropy") >= floor))

@@ -340,9 +340,9 @@ def qualifying_best_time(qualifying: DataFrame) -> DataFrame:
                       for i, q in enumerate(["q1", "q2", "q3"])])
     valid = F.filter(times, lambda t: t["ms"].isNotNull())
     # smallest time first; on equal times the later session first
-    best = F.element_at(F.array_sort(valid, lambda a, b: F.when(a["ms"] < b["ms"], -1)
-                                     .when(a["ms"] > b["ms"], 1)
-                                     .otherwise(b["i"] - a["i"])), 1)
+    best = F.get(F.array_sort(valid, lambda a, b: F.when(a["ms"] < b["ms"], -1)
+                              .when(a["ms"] > b["ms"], 1)
+                              .otherwise(b["i"] - a["i"])), F.lit(0))
     return qualifying.select("qualify_id", "race_id", "driver_id",
                              best["ms"].alias("best_ms"), best["session"].alias("best_session"))
 

@@ -24,6 +24,7 @@ _STEM = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!#$%&()*+,\\-./:;=?@|~]*)")
 # themselves, the others as the characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+_SPACE, _LINE_END = chr(_BYTES[ord(" ")]), chr(_BYTES[ord("\n")])
 
 _loaded: dict[str, "TokenIds"] = {}
 
@@ -54,7 +55,8 @@ class TokenIds:
         # a vocabulary with a normalizer lower-cases and drops white space;
         # otherwise a space belongs to the word after it
         self.folds = self.tokenizer.normalizer is not None
-        self.words = Cache(lambda word: self._word(word.decode()), CACHED_WORDS)
+        self.coded = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.words = Cache(self._word, CACHED_WORDS)
         self.stems = Cache(self._stem, CACHED_STEMS)
 
     @classmethod
@@ -69,11 +71,17 @@ class TokenIds:
 
     def _stem(self, stem: str) -> bytes:
         """Ids of one unit of the merge model, which may start with a space."""
-        written = stem.encode().decode("latin-1").translate(_BYTES)
-        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+        if stem.isascii():  # letters and punctuation stand for themselves
+            written = stem.replace(" ", _SPACE).replace("\n", _LINE_END)
+        else:
+            written = stem.encode().decode("latin-1").translate(_BYTES)
+        return b"".join([self.coded[token.id] for token in self.model.tokenize(written)])
 
-    def _word(self, word: str) -> bytes | None:
+    def _word(self, encoded: bytes) -> bytes | None:
         """Ids of a word and the space before it; None if white space makes it depend on its neighbours."""
+        if self.folds and encoded.isalpha():  # ASCII letters only
+            return self.stems[encoded.lower().decode()]
+        word = encoded.decode()
         if not self.folds and (not word or word[0].isspace()):
             return None
         if self.folds:

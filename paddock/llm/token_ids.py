@@ -15,7 +15,7 @@ import re
 import numpy as np
 
 # Entries per cache and process, about 200 bytes each; a full cache starts anew.
-CACHED_WORDS, CACHED_STEMS = 700_000, 900_000
+CACHED_WORDS, CACHED_STEMS = 600_000, 100_000
 
 # Latin letters that lower-case to one letter, then ASCII punctuation without
 # the apostrophe, which starts contractions.
@@ -78,21 +78,27 @@ class TokenIds:
         return b"".join([self.coded[token.id] for token in self.model.tokenize(written)])
 
     def _word(self, encoded: bytes) -> bytes | None:
-        """Ids of a word and the space before it; None if white space makes it depend on its neighbours."""
-        if self.folds and encoded.isalpha():  # ASCII letters only
-            return self.stems[encoded.lower().decode()]
+        """Ids of a word and the space before it; None if white space makes it depend on its neighbours.
+
+        A word with capitals or punctuation is put together from the entry of its stem.
+        """
+        lead = "" if self.folds else " "
+        if encoded.isalpha():  # ASCII letters only
+            plain = encoded.lower() if self.folds else encoded
+            return self._stem(lead + plain.decode()) if plain == encoded else self.words[plain]
         word = encoded.decode()
         if not self.folds and (not word or word[0].isspace()):
             return None
-        if self.folds:
-            m = _STEM.fullmatch(word)
-            return self.stems[m[1].lower()] + self.stems[m[2]] if m else self._whole(word)
-        ids, lead = b"", " "
-        for line in word.split("\n"):  # a line end between two words is a unit
+        ids = b""
+        # without folding, a line end between two words is a unit
+        for n, line in enumerate([word] if self.folds else word.split("\n")):
             if not (m := _STEM.fullmatch(line)):
-                return self._whole(" " + word)
-            ids += (b"" if lead else self.stems["\n"]) + self.stems[lead + m[1]] + self.stems[m[2]]
-            lead = ""
+                return self._whole(lead + word)
+            stem = m[1].lower() if self.folds else m[1]
+            if stem == word:
+                return self._stem(lead + stem)
+            ids += self.stems["\n"] + self.stems[stem] if n else self.words[stem.encode()]
+            ids += self.stems[m[2]]
         return ids
 
     def encode(self, text: bytes | None) -> bytes:

@@ -1,4 +1,4 @@
-"""Form reports: team progress over a season, places won on Sunday, tyre wear and close fights.
+"""Form reports: team progress and the lead over a season, places won on Sunday, tyre wear and close fights.
 
 All work on silver tables. Windows run per season and team, or per race and
 driver; nothing needs the whole history in one task.
@@ -6,20 +6,22 @@ driver; nothing needs the whole history in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.clock import iso_date
 from paddock.plans.analytics import gap_to_leader_by_lap, stint_lengths
+from paddock.plans.gold import weekend_points
 from paddock.plans.silver import SilverFrames
 
 # Two cars are close within this many milliseconds; a battle lasts this many laps.
 CLOSE_MS, BATTLE_LAPS = 1000, 3
 
 
-def race_order(races: DataFrame) -> DataFrame:
+def race_order(races: DataFrame, date: Column | None = None) -> DataFrame:
     """``race_id``, ``year`` and the race's number within its year, by date, then id."""
-    by_date = Window.partitionBy("year").orderBy(iso_date("date").asc_nulls_last(), "race_id")
+    date = iso_date("date") if date is None else date
+    by_date = Window.partitionBy("year").orderBy(date.asc_nulls_last(), "race_id")
     return races.select("race_id", "year", F.row_number().over(by_date).cast("int").alias("race_order"))
 
 
@@ -37,6 +39,57 @@ def constructor_standings_progression(results: DataFrame, sprint_results: DataFr
         "year", "race_order", "race_id", "constructor_id", "points", F.sum("points").over(so_far).alias("cumulative_points"))
 
 
+def championship_lead(points: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The leader of every season after each race, the margin, and whether the lead changed hands.
+
+    A driver's total holds from one of their races to the next. Such a span is
+    laid out in blocks of 1, 2, 4, ... races, and each block keeps its two best
+    totals; a race then looks up the few blocks that hold it. This needs
+    neither a total for every driver after every race nor points that only grow.
+    """
+    numbered = race_order(races, F.col("date"))
+    per_race = points.join(drivers.select("driver_id"), "driver_id", "left_semi").join(numbered, "race_id") \
+        .groupBy("year", "driver_id", "race_order").agg(
+            F.coalesce(F.sum(F.col("points").cast("double")), F.lit(0.0)).alias("points"),
+            F.count_if(F.col("race_position") == 1).alias("wins"))
+    driver = Window.partitionBy("year", "driver_id").orderBy("race_order")
+    so_far = driver.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = numbered.groupBy("year").agg(F.max("race_order").alias("last"))
+    spans = per_race.join(last, "year").select(
+        "year", "driver_id", F.sum("points").over(so_far).alias("total"), F.sum("wins").over(so_far).alias("wins"),
+        F.col("race_order").alias("first"), F.coalesce(F.lead("race_order").over(driver), F.col("last") + 1).alias("next"))
+
+    def blocks(level: Column) -> Column:
+        """The span's own blocks of 2^level races: at most one at each end."""
+        size = F.pow(F.lit(2.0), level)
+        low, high = F.ceil(F.col("first") / size), F.floor(F.col("next") / size)
+        at = lambda block: F.struct(level.alias("level"), block.cast("long").alias("block"))
+        return F.filter(F.array(F.when((low < high) & (low % 2 == 1), at(low)),
+                                F.when((low + low % 2 < high) & (high % 2 == 1), at(high - 1))), lambda b: b.isNotNull())
+
+    levels = F.sequence(F.lit(0), F.floor(F.log2(F.col("next") - F.col("first") + 0.5)).cast("int"))
+    placed = spans.withColumn("b", F.explode(F.flatten(F.transform(levels, blocks)))).select("*", "b.*").drop("b")
+    best = [F.desc("total"), F.desc("wins"), F.asc("driver_id")]
+
+    def two_best(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best))
+        return rows.withColumn("place", place).where("place <= 2")
+
+    held = two_best(placed, "year", "level", "block").select("year", "level", "block", "driver_id", "total", "wins")
+    asked = numbered.join(last, "year").withColumn("level", F.explode(F.sequence(
+        F.lit(0), F.floor(F.log2(F.col("last") + 0.5)).cast("int")))) \
+        .withColumn("block", F.floor(F.col("race_order") / F.pow(F.lit(2.0), F.col("level"))).cast("long"))
+    leads = two_best(asked.join(held, ["year", "level", "block"]), "year", "race_order", "race_id") \
+        .groupBy("year", "race_order", "race_id").agg(
+            F.max(F.when(F.col("place") == 1, F.col("driver_id"))).alias("leader_id"),
+            F.max(F.when(F.col("place") == 1, F.col("total"))).alias("leader_points"),
+            F.max(F.when(F.col("place") == 2, F.col("total"))).alias("second"))
+    before = F.lag("leader_id").over(Window.partitionBy("year").orderBy("race_order"))
+    return leads.select("year", "race_order", "race_id", "leader_id", "leader_points",
+                        (F.col("leader_points") - F.col("second")).alias("margin"),
+                        F.coalesce(before != F.col("leader_id"), F.lit(False)).alias("lead_changed"))
+
+
 def qualifying_to_race_delta(qualifying: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Mean places gained from qualifying to the finishing order, per driver and season."""
     started = qualifying.where("position is not null").groupBy("race_id", "driver_id").agg(
@@ -94,6 +147,12 @@ def run_constructor_standings_progression(spark: SparkSession, tables_dir: str)
     return constructor_standings_progression(f["results"], f["sprint_results"], f["races"], f["constructors"])
 
 
+def run_championship_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who led every season's championship after each race."""
+    f = SilverFrames(spark, tables_dir)
+    return championship_lead(weekend_points(f["results"], f["sprint_results"]), f["races"], f["drivers"])
+
+
 def run_qualifying_to_race_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places gained from qualifying to the finish, per driver and season."""
     f = SilverFrames(spark, tables_dir)

@@ -116,15 +116,25 @@ class LayerStore:
         return attached
 
     # writes ------------------------------------------------------------
-    def publish(self, layer: str, table: str, df: DataFrame) -> str:
+    def publish(self, layer: str, table: str, df: DataFrame, split_by: str | None = None) -> str:
         """Write ``df`` as the next version of a table and point the name at it.
 
         Readers of the name see the old version until the write has committed.
+        ``split_by`` names a column whose values get a folder each, so that
+        queries for some of them read no others; rows without a value are kept.
+        The stored table has that column last.
         """
         self.ensure_layers()
         versions = self.versions(layer, table)
         path = f"{self.table_dir(layer, table)}/v{(versions[-1] + 1 if versions else 1):06d}"
-        df.write.mode("errorifexists").parquet(path)
+        if split_by is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            # few files per value, while Spark still splits a value with very many rows
+            df.hint("rebalance", split_by).write.mode("errorifexists").partitionBy(split_by).parquet(path)
+            fs, folder, _ = self._fs(path)
+            if len(fs.listStatus(folder)) < 2:  # no rows: one file holds the columns
+                df.limit(0).write.mode("append").parquet(path)
         self._point(layer, table, path)
         return path
 

@@ -2,8 +2,9 @@
 
 Prose of a language spends a typical number of characters per token, hardly
 falls back to single bytes, and spreads over many different tokens. Gibberish,
-shouting, symbol salad and tables leave these bands. Bands are per language, or
-per script where the language has none of its own.
+shouting, symbol salad and tables leave these bands. Fixed bands are per
+language, or per script where the language has none of its own. Within them,
+tighter limits are learned from all texts of like language and length.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.common import read_table
+from paddock.llm.common import read_table, stage
 from paddock.llm.token_ids import vocabulary_path
 
 LEAST_WORDS = 10
@@ -34,6 +35,13 @@ SCRIPT_BANDS = {"latin": (1.5, 10.0, 0.2), "other": (0.3, 10.0, 0.9)}
 # Shorter texts are not judged: their figures say little.
 ENTROPY_FLOOR = ((90, 4.9), (256, 5.7), (724, 6.1))
 
+# Learned limits lie this many spreads below the median of texts of the same
+# language and octave of length, if there are enough of them. The spread is that
+# from the median to the 84th percentile: bad texts lie on the other side. It
+# counts as at least the second figure, so that like texts do not reject others.
+LEAST_TEXTS = 50
+ENTROPY_SPREADS, FERTILITY_SPREADS = (3.5, 0.05), (8, 0.03)
+
 CACHED_WORDS = 500_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FIGURES = ("n_tokens", "byte_tokens", "entropy", "other_script")
@@ -137,6 +145,11 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
+def short() -> Column:
+    """Whether a text has too few tokens to be judged by them."""
+    return F.col("n_tokens") < ENTROPY_FLOOR[0][0]
+
+
 def within_bands(language: Column) -> Column:
     """Whether the token figures lie in the bands of the language or script."""
     band = F.when(F.col("other_script") > 0.3, F.array(*map(F.lit, SCRIPT_BANDS["other"])))
@@ -149,20 +162,53 @@ def within_bands(language: Column) -> Column:
     # scripts with a token per character spread differently
     floor = F.when(F.col("other_script") > 0.3, floor / 2).otherwise(floor)
     fertility = F.try_divide("word_chars", "n_tokens")
-    return (F.col("n_tokens") < ENTROPY_FLOOR[0][0]) | (
+    return short() | (
         fertility.between(band[0], band[1]) & (F.col("byte_tokens") <= band[2] * F.col("n_tokens"))
         & (F.col("entropy") >= floor))
 
 
+def _limit(figure: Column, spreads: tuple[float, float]) -> Column:
+    """Lower limit of a figure within a group. Rounding bounds the distinct values to be counted."""
+    middle = F.percentile(F.round(figure, 2), F.array(F.lit(0.5), F.lit(0.84)))
+    return middle[0] - spreads[0] * F.greatest(middle[1] - middle[0], F.lit(spreads[1]))
+
+
+def within_learned(figures: DataFrame, language: Column) -> DataFrame:
+    """``figures`` with ``typical``: whether entropy and fertility reach what texts of their kind have.
+
+    A length with too few texts takes the limits of the next shorter one that has
+    enough; without any, only the fixed bands hold. Latin texts of no known
+    language are a group of their own, whose fertility has no learned limit, as it
+    differs between languages; other scripts need a language.
+    """
+    other = F.col("other_script") > 0.3
+    fertility = F.try_divide("word_chars", "n_tokens")
+    grouped = figures.withColumn("_group", F.when(language != "", F.struct(language.alias("language"), other.alias("other")))
+                                 .when(~other, F.struct(F.lit("").alias("language"), other.alias("other")))) \
+        .withColumn("_octave", F.floor(F.log2(F.greatest("n_tokens", F.lit(1.0)))).cast("int"))
+    limits = grouped.where(~F.col("base_failed") & F.col("_group").isNotNull()).groupBy("_group", "_octave").agg(
+        F.count(F.lit(1)).alias("texts"), _limit(F.col("entropy"), ENTROPY_SPREADS).alias("entropy"),
+        _limit(fertility, FERTILITY_SPREADS).alias("fertility")) \
+        .where(F.col("texts") >= LEAST_TEXTS).groupBy("_group") \
+        .agg(F.sort_array(F.collect_list(F.struct("_octave", "entropy", "fertility")), asc=False).alias("_limits"))
+    limit = F.get(F.filter("_limits", lambda x: x["_octave"] <= F.col("_octave")), F.lit(0))
+    reached = (F.col("entropy") >= limit["entropy"]) & ((language == "") | (fertility >= limit["fertility"]))
+    return grouped.join(F.broadcast(limits), "_group", "left") \
+        .withColumn("typical", F.coalesce(reached, F.lit(True))).drop("_group", "_octave", "_limits")
+
+
 def judge(docs: DataFrame, vocabulary: str, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """Counts, token figures, ``base_failed`` and ``kept`` for each row of ``docs``.
 
     Returns the columns of ``docs`` but the text, which counts as empty if NULL
     and then fails. A NULL or unknown language is judged by script. Equal rows
-    get equal verdicts; an empty table gives no rows.
+    get equal verdicts; an empty table gives no rows. Verdicts depend on the
+    other rows too, as limits are learned from all of them.
     """
-    return text_figures(docs, vocabulary, text_column).withColumn("base_failed", base_failed()) \
-        .withColumn("kept", ~F.col("base_failed") & within_bands(F.coalesce(F.col(language_column), F.lit(""))))
+    language = F.coalesce(F.col(language_column), F.lit(""))
+    figures = stage(text_figures(docs, vocabulary, text_column).withColumn("base_failed", base_failed()), "text-figures")
+    return within_learned(figures, language) \
+        .withColumn("kept", ~F.col("base_failed") & within_bands(language) & (short() | F.col("typical"))).drop("typical")
 
 
 def keep_good(docs: DataFrame, vocabulary: str) -> DataFrame:

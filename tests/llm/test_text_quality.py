@@ -45,3 +45,16 @@ def test_verdicts_and_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 1, 3]
     assert quality.keep_good(docs.limit(0), vocabulary_path("piece_bpe_32k.model")).count() == 0
+
+
+def test_limits_follow_the_other_texts(spark):
+    # made-up prose of 400 words, and the same with a symbol after every fifth word
+    pick = random.Random(8)
+    words = sorted({w.strip(".,;") for w in PROSE.split()})
+    prose = [" ".join(pick.choices(words, k=400)) for _ in range(120)]
+    salad = [" ".join(w + " |" * (i % 5 == 0) for i, w in enumerate(t.split())) for t in prose[:6]]
+    docs = spark.createDataFrame([(i, "en", t, "n", 1) for i, t in enumerate(prose + salad)], SCHEMA)
+    kept = {r.doc_id for r in quality.keep_good(docs, vocabulary_path("piece_bpe_32k.model")).collect()}
+    assert kept == set(range(120))
+    # too few texts to learn from: only the fixed bands hold
+    assert quality.keep_good(docs.where("doc_id >= 110"), vocabulary_path("piece_bpe_32k.model")).count() == 16

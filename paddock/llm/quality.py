@@ -31,9 +31,15 @@ LANGUAGE_BANDS = {
     "es": (1.70, 8.0, 0.1),
 }
 SCRIPT_BANDS = {"latin": (1.5, 10.0, 0.2), "other": (0.3, 10.0, 0.9)}
-# Least entropy of the token distribution in bits, by number of tokens.
-# Shorter texts are not judged: their figures say little.
+# Least entropy of the token distribution in bits, by number of tokens. Below the
+# first number, tokens may repeat so much that the entropy stays this far under
+# its maximum, the logarithm of their number; less for fewer tokens.
 ENTROPY_FLOOR = ((90, 4.9), (256, 5.7), (724, 6.1))
+SHORT_SHORTFALL = 1.59
+# A phone number or a key weighs more in such a short text: its least fertility is
+# this part of the band's, one emoji's or character's bytes are free, and learned
+# limits are this much wider in the octaves up to the one that holds that number.
+SHORT_FERTILITY, FREE_BYTE_TOKENS, SHORT_OCTAVE, SHORT_SPREAD = 0.65, 4, 6, 1.5
 
 # Learned limits lie this many spreads below the median of texts of the same
 # language and octave of length, if there are enough of them. The spread is that
@@ -145,32 +151,30 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
-def short() -> Column:
-    """Whether a text has too few tokens to be judged by them."""
-    return F.col("n_tokens") < ENTROPY_FLOOR[0][0]
-
-
 def within_bands(language: Column) -> Column:
     """Whether the token figures lie in the bands of the language or script."""
     band = F.when(F.col("other_script") > 0.3, F.array(*map(F.lit, SCRIPT_BANDS["other"])))
     for code, limits in LANGUAGE_BANDS.items():
         band = band.when(language == code, F.array(*map(F.lit, limits)))
     band = band.otherwise(F.array(*map(F.lit, SCRIPT_BANDS["latin"])))
-    floor = F.lit(0.0)
+    least_tokens = ENTROPY_FLOOR[0][0]
+    short = F.col("n_tokens") < least_tokens
+    floor = F.log2(F.greatest("n_tokens", F.lit(1.0))) - SHORT_SHORTFALL * F.sqrt(F.col("n_tokens") / least_tokens)
     for tokens, bits in ENTROPY_FLOOR:
         floor = F.when(F.col("n_tokens") >= tokens, bits).otherwise(floor)
     # scripts with a token per character spread differently
     floor = F.when(F.col("other_script") > 0.3, floor / 2).otherwise(floor)
     fertility = F.try_divide("word_chars", "n_tokens")
-    return short() | (
-        fertility.between(band[0], band[1]) & (F.col("byte_tokens") <= band[2] * F.col("n_tokens"))
-        & (F.col("entropy") >= floor))
+    return fertility.between(band[0] * F.when(short, SHORT_FERTILITY).otherwise(1.0), band[1]) \
+        & (F.col("byte_tokens") <= band[2] * F.col("n_tokens") + F.when(short, FREE_BYTE_TOKENS).otherwise(0)) \
+        & (F.col("entropy") >= floor)
 
 
 def _limit(figure: Column, spreads: tuple[float, float]) -> Column:
-    """Lower limit of a figure within a group. Rounding bounds the distinct values to be counted."""
+    """Lower limit of a figure within a group and octave. Rounding bounds the distinct values to be counted."""
     middle = F.percentile(F.round(figure, 2), F.array(F.lit(0.5), F.lit(0.84)))
-    return middle[0] - spreads[0] * F.greatest(middle[1] - middle[0], F.lit(spreads[1]))
+    wider = F.when(F.col("_octave") <= SHORT_OCTAVE, SHORT_SPREAD).otherwise(1.0)
+    return middle[0] - spreads[0] * wider * F.greatest(middle[1] - middle[0], F.lit(spreads[1]))
 
 
 def within_learned(figures: DataFrame, language: Column) -> DataFrame:
@@ -208,7 +212,7 @@ def judge(docs: DataFrame, vocabulary: str, text_column: str = "text", language_
     language = F.coalesce(F.col(language_column), F.lit(""))
     figures = stage(text_figures(docs, vocabulary, text_column).withColumn("base_failed", base_failed()), "text-figures")
     return within_learned(figures, language) \
-        .withColumn("kept", ~F.col("base_failed") & within_bands(language) & (short() | F.col("typical"))).drop("typical")
+        .withColumn("kept", ~F.col("base_failed") & within_bands(language) & F.col("typical")).drop("typical")
 
 
 def keep_good(docs: DataFrame, vocabulary: str) -> DataFrame:

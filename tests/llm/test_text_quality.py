@@ -58,3 +58,18 @@ def test_limits_follow_the_other_texts(spark):
     assert kept == set(range(120))
     # too few texts to learn from: only the fixed bands hold
     assert quality.keep_good(docs.where("doc_id >= 110"), vocabulary_path("piece_bpe_32k.model")).count() == 16
+
+
+def test_short_texts_are_judged(spark):
+    # made-up texts of 10 to 20 words
+    pick = random.Random(9)
+    good = ["The old harbour lay quiet under a grey morning sky while fishermen mended nets.",
+            "I am at my home and it is ok to me if so.",
+            "Call +1 (168) 555-5254 before noon if the parcel with the lamps has not come 😀"]
+    bad = [" ".join("".join(pick.choices("qxzjkvw~^", k=5)) for _ in range(12)),
+           " ".join("".join(chr(pick.randint(0x80, 0x9F)) for _ in range(3)) for _ in range(10)),
+           "This This This than than than tin tin tin on on on"]
+    docs = spark.createDataFrame([(i, "en", t, "n", 1) for i, t in enumerate(good + bad)], SCHEMA)
+    rows = quality.judge(docs.select("doc_id", "lang", "text"), vocabulary_path("piece_bpe_32k.model")).collect()
+    assert all(r.n_tokens < 90 and not r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == {0, 1, 2}

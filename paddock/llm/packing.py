@@ -11,6 +11,7 @@ and a task that is run again gives the same sequences.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,42 +44,36 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[tuple[int, int,
     room = [capacity] * full + [1 << b for b in range(capacity.bit_length(), -1, -1) if rest >> b & 1]
     out: list[list[tuple[int, int, int]]] = [[] for _ in room]
     cost = lambda n: LINEAR_COST * n + QUADRATIC_COST * n * n
-    # sequences by cost; those without room for a piece wait for a shorter one
-    heap = [(0.0, i) for i in range(full)]
-    tail = list(range(full, len(room)))
+    # Sequences by cost, the rest's last. Those without room for a piece wait, by
+    # room, for one that fits: pieces only get shorter. ``gaps`` has them by cost.
+    ready = [(0.0 if i < full else math.inf, i) for i in range(len(room))]
+    waiting: list[list[tuple[float, int]]] = [[] for _ in range(capacity + 1)]
+    gaps: list[tuple[float, int, int]] = []
+    longest = capacity
     for piece in sorted(range(len(lengths)), key=lambda p: (-lengths[p], p)):
-        n, passed = lengths[piece], []
-        while heap:
-            spent, i = heapq.heappop(heap)
-            if room[i] >= n:
-                out[i].append((piece, 0, n))
-                room[i] -= n
-                if room[i]:
-                    heapq.heappush(heap, (spent + cost(n), i))
-                n = 0
-                break
-            passed.append((spent, i))
-            if len(passed) == 32:
-                break
-        start = 0
-        while n:  # no room for it whole: fill gaps, cheapest sequences first
-            if passed:
-                spent, i = passed.pop(0)
-            elif heap:
-                spent, i = heapq.heappop(heap)
-            else:
-                spent, i = 0.0, tail[0]
+        n, start = lengths[piece], 0
+        for free in range(n, longest):
+            for spent, i in waiting[free]:
+                if room[i] == free:  # else filled since
+                    heapq.heappush(ready, (spent, i))
+        longest = n
+        while ready and room[ready[0][1]] < n:
+            spent, i = heapq.heappop(ready)
+            waiting[room[i]].append((spent, i))
+            heapq.heappush(gaps, (spent, i, room[i]))
+        while n:
+            if ready:
+                spent, i = heapq.heappop(ready)
+            else:  # no room for it whole: fill gaps, cheapest sequences first
+                spent, i, free = heapq.heappop(gaps)
+                if room[i] != free:
+                    continue
             part = min(n, room[i])
             out[i].append((piece, start, part))
             room[i] -= part
             start, n = start + part, n - part
-            if i >= full:
-                if not room[i]:
-                    tail.pop(0)
-            elif room[i]:
-                heapq.heappush(heap, (spent + cost(part), i))
-        for entry in passed:
-            heapq.heappush(heap, entry)
+            if room[i]:
+                heapq.heappush(ready, (spent + cost(part), i))
     return out
 
 

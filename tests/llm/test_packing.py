@@ -59,6 +59,22 @@ def test_costs_are_balanced(seed):
         assert np.std(whole) < np.std([cost(p) for p in in_order[:-1]])
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_cut_only_without_room(seed):
+    pick = random.Random(seed)
+    lengths = [pick.choice([pick.randint(1, 40), pick.randint(1, 1023)]) for _ in range(3000)]
+    out = packing.pack_lengths(lengths, 1024)
+    parts = defaultdict(list)
+    for i, sequence in enumerate(out):
+        for piece, _, n in sequence:
+            parts[piece].append((i, n))
+    room = [sum(n for *_, n in sequence) for sequence in out]
+    for piece in sorted(parts, key=lambda p: (-lengths[p], p)):
+        assert len(parts[piece]) == 1 or max(room) < lengths[piece]
+        for i, n in parts[piece]:
+            room[i] -= n
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a", "i", 1, 2)] * 3, SCHEMA)
     assert packing.pack(docs, vocabulary_path("byte_bpe_50k.json")).groupBy().sum("length").first()[0] == 6

@@ -81,9 +81,11 @@ def mix(docs: DataFrame, size: Column, quality: Column, weights: Sequence[float]
         .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * RANGES).cast("int"))
     ranged = light.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sizes = ranged.groupBy("source").agg(F.sum("range_size").alias("source_size"))
+    # rounded first: a target just below a whole epoch is that epoch, and the budget is less than one
+    whole = F.round("target").cast("long")
     targets = stage(source_targets(sizes, weights, share, most_epochs).withColumn(
-        "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
-        .withColumn("budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")), "targets")
+        "epochs", F.when(F.col("source_size") > 0, F.floor(whole / F.col("source_size"))).otherwise(0))
+        .withColumn("budget", whole - F.col("epochs") * F.col("source_size")), "targets")
     small = targets.count() <= BROADCAST_SOURCES
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     by_key = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

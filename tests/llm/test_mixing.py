@@ -48,6 +48,14 @@ def test_targets_and_taken(spark, names):
     assert {(r.doc_id, r.copies) for r in again} == {(r.doc_id, r.copies) for r in mixed}
 
 
+def test_target_just_below_a_whole_epoch(spark):
+    # 11 and 10 words: the second source's target is 9.5
+    docs = spark.createDataFrame([(i, "w", "a" if i < 11 else "b", "s", 1, 2) for i in range(21)], SCHEMA)
+    mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.lit(1.0)).collect()
+    assert {(r.target, r.copies) for r in mixed if r.doc_id >= 11} == {(9.5, 1)}
+    assert {r.copies for r in mixed if r.doc_id < 11} == {2}
+
+
 def test_good_documents_are_drawn_more_often(spark):
     rows = [(i, ("word " * 10 if i % 2 else "#*$% " * 10), "ab"[i % 10 == 0], "s", 1, 2) for i in range(2000)]
     docs = spark.createDataFrame(rows, SCHEMA)

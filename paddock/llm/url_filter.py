@@ -28,6 +28,8 @@ RULES = (
 )
 # The model learns from at most about this many labelled URLs, chosen by hash.
 TRAINING_URLS = 20_000
+# Statistics of up to this many host endings or folders are broadcast; more are joined by shuffle.
+BROADCAST_KEYS = 100_000
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "hyphens", "host_parts",
             "host_ending_blocked", "folder_blocked", "folder_share")
 
@@ -100,13 +102,16 @@ def judge(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
     labelled = urls.where(F.col("match").isNotNull() & chosen).withColumn("label", blocked)
     prior = sides.blocked / sides.n
 
+    statistics = []
+    for key, names in (("host_ending", ("host_ending_blocked", None)), ("folder", ("folder_blocked", "folder_share"))):
+        table = stage(urls.where("match is not null").groupBy(F.col(key).alias("_key")).agg(
+            ((F.sum(blocked) + 5 * prior) / (F.count(F.lit(1)) + 5)).alias("_rate"),
+            (F.count(F.lit(1)) / sides.n).alias("_share")), "url-statistics")
+        statistics.append((key, names, F.broadcast(table) if table.count() <= BROADCAST_KEYS else table))
+
     def with_statistics(df: DataFrame) -> DataFrame:
-        # statistics come from the training sample, which bounds their tables
-        for key, names in (("host_ending", ("host_ending_blocked", None)), ("folder", ("folder_blocked", "folder_share"))):
-            table = labelled.groupBy(F.col(key).alias("_key")).agg(
-                ((F.sum("label") + 5 * prior) / (F.count(F.lit(1)) + 5)).alias("_rate"),
-                (F.count(F.lit(1)) / (share * sides.n)).alias("_share"))
-            df = df.join(F.broadcast(table), F.col(key) == F.col("_key"), "left") \
+        for key, names, table in statistics:
+            df = df.join(table, F.col(key) == F.col("_key"), "left") \
                 .withColumn(names[0], F.coalesce("_rate", F.lit(prior)))
             if names[1]:
                 df = df.withColumn(names[1], F.coalesce("_share", F.lit(0.0)))

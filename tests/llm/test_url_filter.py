@@ -47,3 +47,14 @@ def test_model_judges_urls_without_rule(spark):
 
 def test_empty_table(spark):
     assert url_filter.judge(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_folders_outside_the_training_sample(spark):
+    # hosts of the same letters: only the folder tells what is blocked
+    hosts = ["abc.org"] * 10, ["bca.org"] * 10
+    urls = [f"http://{host}/{folder:03d}/x" for folder in range(400) for host in hosts[folder % 2] + ["cab.org"]]
+    pages = spark.createDataFrame([(i, u, 1, "f", "r") for i, u in enumerate(urls)], SCHEMA)
+    rows = url_filter.judge(pages, rules=(("block", "abc.org/"), ("allow", "bca.org/")), training_urls=600) \
+        .where("rule is null").collect()
+    assert len(rows) == 400
+    assert all((r.verdict == "block") == (int(r.path[1:4]) % 2 == 0) for r in rows)

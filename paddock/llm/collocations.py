@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import read_table, stage
-from paddock.llm.phrase_trie import Trie, in_slices, seeds
+from paddock.llm.phrase_trie import CODE_BYTES, Trie, in_slices, seeds
 
-# Bytes of candidates in one trie, at most 2 ** MOST_BUCKET_BITS buckets, and buckets or counts in one row.
-TRIE_BYTES, MOST_BUCKET_BITS, ROW_SIZE = 10_000_000, 29, 1 << 16
+# Candidates in one trie, at most 2 ** MOST_BUCKET_BITS buckets, and buckets or counts in one row.
+TRIE_PHRASES, MOST_BUCKET_BITS, ROW_SIZE = 1_000_000, 29, 1 << 16
 # Phrases that a task holds before it passes on their buckets.
 HELD_PHRASES = 8_000_000
 PARTS = "trie int, part int, places binary, counts binary"
@@ -96,7 +96,7 @@ def candidates(texts: DataFrame, full: np.ndarray, longest: int, bits: int) -> D
     shared = texts.sparkSession.sparkContext.broadcast(full)
 
     def find(batches):
-        full = shared.value
+        full, passed = shared.value, np.zeros(0, np.uint64)
         for words, langs in in_slices(batches):
             within, first, sizes, prints = np.ones(len(words), bool), [], [], []
             for length in range(1, longest + 1):
@@ -109,10 +109,14 @@ def candidates(texts: DataFrame, full: np.ndarray, longest: int, bits: int) -> D
                 first.append(at)
                 sizes.append(np.full(len(at), length))
                 prints.append(found[at])
-            # each phrase once for these texts
-            order = np.argsort(np.concatenate(prints))
-            prints = np.concatenate(prints)[order]
-            order = order[np.concatenate([[True], prints[1:] != prints[:-1]])] if len(order) else order
+            # a task passes on each phrase once
+            prints = np.concatenate(prints)
+            order = np.argsort(prints)
+            prints = prints[order]
+            new = np.append(True, prints[1:] != prints[:-1])[:len(prints)]
+            if len(passed):
+                new &= passed[np.minimum(np.searchsorted(passed, prints), len(passed) - 1)] != prints
+            passed, order = np.sort(np.concatenate([passed, prints[new]])), order[new]
             first = np.concatenate(first)[order]
             yield pa.RecordBatch.from_arrays([
                 pa.array(langs, pa.string()).take(pa.array(words.doc[first])),
@@ -125,31 +129,36 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """``phrases`` (``lang``, ``phrase``, a blank after each word) with ``f``, how often each occurs in ``texts``."""
     spark = texts.sparkSession
     phrases = stage(phrases, "candidates")
-    size = phrases.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0
     number = F.monotonically_increasing_id()  # the partition, then the place in it
-    phrases = stage(phrases.repartitionByRange(size // TRIE_BYTES + 1, "lang", "phrase").sortWithinPartitions("lang", "phrase")
+    phrases = stage(phrases.repartitionByRange(phrases.count() // TRIE_PHRASES + 1, "lang", "phrase").sortWithinPartitions("lang", "phrase")
                     .select("lang", "phrase", F.shiftright(number, 33).cast("int").alias("trie"),
                             number.bitwiseAND(F.lit(2 ** 33 - 1)).alias("place")), "phrases")
 
     def build(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("place")
-        trie = Trie([f"{lang}\n{phrase}".encode() for lang, phrase in zip(rows["lang"].to_pylist(), rows["phrase"].to_pylist())])
-        return pa.table({"trie": rows["trie"][:1], "size": pa.array([len(rows)]), "cells": pa.array([trie.cells.tobytes()]),
-                         "found": pa.array([trie.found.tobytes()])})
-
-    tries = stage(phrases.groupBy("trie").applyInArrow(build, "trie int, size long, cells binary, found binary"), "tries")
+        # each phrase as the codes of its language and its words
+        phrases = [[f"\n{lang}", *(f"{word} " for word in phrase[:-1].split(" "))]
+                   for lang, phrase in zip(rows["lang"].to_pylist(), rows["phrase"].to_pylist())]
+        words = sorted({word for phrase in phrases for word in phrase})
+        code = {word: i.to_bytes(CODE_BYTES) for i, word in enumerate(words)}
+        keys = sorted((b"".join([code[word] for word in phrase]), place) for phrase, place in zip(phrases, rows["place"].to_pylist()))
+        trie = Trie([key for key, _ in keys], np.array([place for _, place in keys]))
+        return pa.table({"trie": rows["trie"][:1], "size": pa.array([len(rows)]), "words": pa.array([words]),
+                         "cells": pa.array([trie.cells.tobytes()]), "found": pa.array([trie.found.tobytes()])})
+
+    tries = stage(phrases.groupBy("trie").applyInArrow(build, "trie int, size long, words array<string>, cells binary, found binary"),
+                  "tries")
 
     def counted(number: int) -> DataFrame:
         row = tries.where(F.col("trie") == number).first()
-        shared = spark.sparkContext.broadcast((row.size, bytes(row.cells), bytes(row.found)))
+        shared = spark.sparkContext.broadcast((row.size, row.words, row.cells, row.found))
 
         def count(batches):
-            size, cells, found = shared.value
+            size, words, cells, found = shared.value
             trie, counts = Trie.from_bytes(cells, found), np.zeros(size, np.int64)
-            begin = {}
+            codes = {word.encode(): i for i, word in enumerate(words)}
+            begin = {word[1:]: trie.after(i.to_bytes(CODE_BYTES)) for i, word in enumerate(words) if word[0] == "\n"}
             for words, langs in in_slices(batches):
-                begin |= {lang: trie.after(f"{lang}\n".encode()) for lang in set(langs) - begin.keys()}
-                trie.count(words, np.array([begin[lang] for lang in langs]), counts)
+                trie.count(words.coded(codes), np.array([begin.get(lang, -1) for lang in langs]), counts)
             places = np.flatnonzero(counts)
             yield from _parts(number, places, counts[places])
 

@@ -34,10 +34,12 @@ def _powers(factor: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 _BASE = (1 << 32) - 1
+CODE_BYTES = 3
+NO_CODE = (1 << 8 * CODE_BYTES) - 1
 
 
 class Words:
-    """The words of some texts: ``data`` from ``start[i]`` to ``start[i + 1]`` is word i and a blank.
+    """The words of some texts: ``data`` from ``start[i]`` to ``start[i + 1]`` is word i and a blank, or its code.
 
     ``doc`` is each word's text and ``end`` where its piece of text ends in ``data``.
     """
@@ -84,6 +86,17 @@ class Words:
         data = self.data[np.repeat(at - offsets[:-1], length) + np.arange(offsets[-1])]
         return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
 
+    def coded(self, codes: dict[bytes, int]) -> Words:
+        """The same words as codes of CODE_BYTES bytes; a word without a code gets the last one."""
+        found = pa.Array.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(self.start), pa.py_buffer(self.data)]) \
+            .dictionary_encode()
+        code = np.array([codes.get(w, NO_CODE) for w in found.dictionary.to_pylist()], ">u4")[found.indices.to_numpy()]
+        out = Words.__new__(Words)
+        out.data = code.view(np.uint8).reshape(-1, 4)[:, 4 - CODE_BYTES:].ravel()
+        out.start, out.doc = np.arange(len(self) + 1) * CODE_BYTES, self.doc
+        out.end = np.searchsorted(self.start, self.end) * CODE_BYTES
+        return out
+
 
 def in_slices(batches, text: int = 0, kind: int = 1) -> Iterator[tuple[Words, list[str]]]:
     """The words of successive groups of texts, with the value of column ``kind`` of each text."""
@@ -100,15 +113,16 @@ def seeds(kinds: list[str]) -> np.ndarray:
 
 
 class Trie:
-    """A double-array trie of byte strings: the child of state s by byte b is base(s) + b if check there is s.
+    """A double-array trie of phrases: the child of state s by byte b is base(s) + b if check there is s.
 
-    ``cells`` has each state's check in the upper half and its base in the lower, so that
-    a step reads one place. ``found`` has the number of the string that ends in a state,
-    or -1. The root is state 0.
+    Its letters are the bytes of word codes, so that no state has more than 256
+    children. ``cells`` has each state's check in the upper half and its base in the
+    lower, so that a step reads one place. ``found`` has the number of the phrase
+    that ends in a state, or -1. The root is state 0.
     """
 
-    def __init__(self, keys: list[bytes]):
-        """``keys`` differ, and those with a common start lie side by side."""
+    def __init__(self, keys: list[bytes], numbers: np.ndarray):
+        """``keys`` are different phrases as codes, in order; ``numbers`` are theirs."""
         data = np.frombuffer(b"".join(keys), np.uint8)
         length = np.fromiter(map(len, keys), np.int64, len(keys))
         offset = np.cumsum(length) - length
@@ -130,9 +144,9 @@ class Trie:
             node, active = node[~done], active[~done]
         parent = np.concatenate(parents) if parents else np.zeros(0, np.int64)
         label = np.concatenate(labels).astype(np.int64) if labels else parent
-        self._place(parent, label, nodes, ends)
+        self._place(parent, label, nodes, ends, numbers)
 
-    def _place(self, parent: np.ndarray, label: np.ndarray, nodes: int, ends: np.ndarray) -> None:
+    def _place(self, parent: np.ndarray, label: np.ndarray, nodes: int, ends: np.ndarray, numbers: np.ndarray) -> None:
         fan = np.bincount(parent, minlength=nodes)
         first = np.cumsum(fan) - fan
         room = len(parent) * 5 // 4 + 2_048
@@ -160,7 +174,7 @@ class Trie:
         self.cells, self.found = np.full(room, -1 << 32), np.full(room, -1, np.int32)
         self.cells[state[1:]] = state[parent] << 32
         self.cells[state] += base
-        self.found[state[ends]] = np.arange(len(ends))
+        self.found[state[ends]] = numbers
 
     @classmethod
     def from_bytes(cls, cells: bytes, found: bytes) -> Trie:
@@ -180,20 +194,19 @@ class Trie:
         return state
 
     def count(self, words: Words, begin: np.ndarray, counts: np.ndarray) -> None:
-        """Add to ``counts`` how often each string follows ``begin``, a state per text, at the words' positions."""
+        """Add to ``counts`` how often each phrase follows ``begin``, a state per text, at the positions of coded words."""
         state = begin[words.doc]
         going = state >= 0
         state, at, end = state[going], words.start[:-1][going], words.end[going]
-        base = self.cells[state] & _BASE
+        base, level = self.cells[state] & _BASE, 0
         while len(state):
-            byte = words.data[at]
-            child = base + byte
+            child = base + words.data[at]
             cell = self.cells[child]
             going = cell >> 32 == state
-            found = self.found[child[going & (byte == 32)]]
-            found = found[found >= 0]
-            if len(found):
-                np.add.at(counts, found, 1)
+            level += 1
+            if level % CODE_BYTES == 0:
+                found = self.found[child[going]]
+                counts += np.bincount(found[found >= 0], minlength=len(counts))
             at += 1
             going = np.flatnonzero(going & (at < end))
             state, base, at, end = child[going], cell[going] & _BASE, at[going], end[going]

@@ -47,9 +47,9 @@ def rows():
     return rows + [("New York City is big", "en")] * 40 + [(None, "en"), ("", "fr"), (" \n.", None), ("word " * 50_000, "en")]
 
 
-@pytest.mark.parametrize("trie_bytes,held", [(10_000_000, 8_000_000), (400, 100)])
-def test_matches_plain_counts(spark, monkeypatch, rows, trie_bytes, held):
-    monkeypatch.setattr(co, "TRIE_BYTES", trie_bytes)
+@pytest.mark.parametrize("trie_phrases,held", [(1_000_000, 8_000_000), (150, 100)])
+def test_matches_plain_counts(spark, monkeypatch, rows, trie_phrases, held):
+    monkeypatch.setattr(co, "TRIE_PHRASES", trie_phrases)
     monkeypatch.setattr(co, "HELD_PHRASES", held)
     frame = spark.createDataFrame([(i, *r, "x", 1, 2) for i, r in enumerate(rows)], SCHEMA).repartition(5)
     found = list(map(tuple, co.collocations(frame).collect()))
@@ -68,8 +68,10 @@ def test_table_of_documents_and_no_rows(spark, rows, tmp_path):
 def test_trie_counts_every_position():
     rng = random.Random(2)
     texts = [" ".join(rng.choice("ab") * rng.randint(1, 3) for _ in range(200)) for _ in range(5)]
-    keys = sorted({f"{a} {b} " for a in ("a", "aa", "b", "bbb") for b in ("a", "b", "bb")})
+    codes = {f"{w} ".encode(): 300 * i for i, w in enumerate(["a", "aa", "b", "bb", "bbb"])}
+    phrases = [(a, b) for a in codes for b in codes if a < b]
+    keys = sorted((b"".join(codes[w].to_bytes(3) for w in phrase), i) for i, phrase in enumerate(phrases))
     counts = np.zeros(len(keys), np.int64)
-    Trie([k.encode() for k in keys]).count(Words(pa.array(texts)), np.zeros(5, np.int64), counts)
-    expected = Counter(f"{a} {b} " for t in texts for a, b in zip(t.split(), t.split()[1:]))
-    assert counts.tolist() == [expected[k] for k in keys]
+    Trie([k for k, _ in keys], np.array([i for _, i in keys])).count(Words(pa.array(texts)).coded(codes), np.zeros(5, np.int64), counts)
+    expected = Counter(f"{a} {b} ".encode() for t in texts for a, b in zip(t.split(), t.split()[1:]))
+    assert counts.tolist() == [expected[a + b] for a, b in phrases]

@@ -129,34 +129,36 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """``phrases`` (``lang``, ``phrase``, a blank after each word) with ``f``, how often each occurs in ``texts``."""
     spark = texts.sparkSession
     phrases = stage(phrases, "candidates")
-    number = F.monotonically_increasing_id()  # the partition, then the place in it
-    phrases = stage(phrases.repartitionByRange(phrases.count() // TRIE_PHRASES + 1, "lang", "phrase").sortWithinPartitions("lang", "phrase")
-                    .select("lang", "phrase", F.shiftright(number, 33).cast("int").alias("trie"),
-                            number.bitwiseAND(F.lit(2 ** 33 - 1)).alias("place")), "phrases")
+    tries = phrases.count() // TRIE_PHRASES + 1
+    # phrases that begin with the same two words share a trie
+    trie = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 2)), F.lit(tries)).cast("int")
+    place = F.row_number().over(Window.partitionBy("trie").orderBy("lang", "phrase")) - 1
+    phrases = stage(phrases.withColumn("trie", trie).withColumn("place", place.cast("long")), "phrases")
 
     def build(rows: pa.Table) -> pa.Table:
         # each phrase as the codes of its language and its words
-        phrases = [[f"\n{lang}", *(f"{word} " for word in phrase[:-1].split(" "))]
-                   for lang, phrase in zip(rows["lang"].to_pylist(), rows["phrase"].to_pylist())]
-        words = sorted({word for phrase in phrases for word in phrase})
+        langs, phrases = rows["lang"].to_pylist(), [phrase[:-1].split(" ") for phrase in rows["phrase"].to_pylist()]
+        known, words = sorted(set(langs)), sorted({word for phrase in phrases for word in phrase})
+        begin = {lang: i.to_bytes(CODE_BYTES) for i, lang in enumerate(known)}
         code = {word: i.to_bytes(CODE_BYTES) for i, word in enumerate(words)}
-        keys = sorted((b"".join([code[word] for word in phrase]), place) for phrase, place in zip(phrases, rows["place"].to_pylist()))
+        keys = sorted((begin[lang] + b"".join([code[word] for word in phrase]), place)
+                      for lang, phrase, place in zip(langs, phrases, rows["place"].to_pylist()))
         trie = Trie([key for key, _ in keys], np.array([place for _, place in keys]))
-        return pa.table({"trie": rows["trie"][:1], "size": pa.array([len(rows)]), "words": pa.array([words]),
-                         "cells": pa.array([trie.cells.tobytes()]), "found": pa.array([trie.found.tobytes()])})
+        return pa.table({"trie": rows["trie"][:1], "size": pa.array([len(rows)]), "langs": pa.array([known]),
+                         "words": pa.array([" ".join(words)]), "cells": pa.array([trie.cells.tobytes()]), "found": pa.array([trie.found.tobytes()])})
 
-    tries = stage(phrases.groupBy("trie").applyInArrow(build, "trie int, size long, words array<string>, cells binary, found binary"),
-                  "tries")
+    tries = stage(phrases.groupBy("trie").applyInArrow(
+        build, "trie int, size long, langs array<string>, words string, cells binary, found binary"), "tries")
 
     def counted(number: int) -> DataFrame:
         row = tries.where(F.col("trie") == number).first()
-        shared = spark.sparkContext.broadcast((row.size, row.words, row.cells, row.found))
+        shared = spark.sparkContext.broadcast(tuple(row)[1:])
 
         def count(batches):
-            size, words, cells, found = shared.value
+            size, langs, words, cells, found = shared.value
             trie, counts = Trie.from_bytes(cells, found), np.zeros(size, np.int64)
-            codes = {word.encode(): i for i, word in enumerate(words)}
-            begin = {word[1:]: trie.after(i.to_bytes(CODE_BYTES)) for i, word in enumerate(words) if word[0] == "\n"}
+            codes = {f"{word} ".encode(): i for i, word in enumerate(words.split(" "))}
+            begin = {lang: trie.after(i.to_bytes(CODE_BYTES)) for i, lang in enumerate(langs)}
             for words, langs in in_slices(batches):
                 trie.count(words.coded(codes), np.array([begin.get(lang, -1) for lang in langs]), counts)
             places = np.flatnonzero(counts)

@@ -10,18 +10,19 @@ idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.clock import iso_date
-from paddock.operators.dedupe import earliest_per_key
+from paddock.operators.dedupe import keep_first
 from paddock.plans.gold import gold_job
 from paddock.plans.quality import utc_day
 from paddock.plans.silver import SilverFrames, clean, fresh_store
 from paddock.sources.datasets import table_path
-from paddock.sources.tables import LayerStore, merge_rows
+from paddock.sources.parts import upsert_parts
+from paddock.sources.tables import LayerStore
 
 LAP_KEY = ["raceId", "driverId", "lap"]
 LATE_AFTER_SECONDS = 30 * 24 * 3600
@@ -62,16 +63,39 @@ def _batch_sink(store: LayerStore, name: str) -> str:
     return f"{store.table_dir('silver', name)}/batches"
 
 
-def _read_batches(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
+def _read_batches(spark: SparkSession, sink: str, keep_number: bool = False) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(sink)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
-    df = spark.read.parquet(sink)
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df.drop("batch")
+    return spark.read.parquet(sink) if keep_number else spark.read.parquet(sink).drop("batch")
+
+
+def _log_changes(changes: DataFrame, store: LayerStore, name: str, keys: Sequence[str]) -> DataFrame:
+    """Drain a stream of changed rows into a log, and return the last row of each key.
+
+    ``changes`` comes from streaming state and has at most one row per key and
+    batch. Each batch writes a folder of its own and reads nothing stored
+    before, so a replayed batch replaces only itself.
+    """
+    sink = _batch_sink(store, name)
+    query = (changes.writeStream.outputMode("update")
+             .foreachBatch(lambda batch, number: batch.write.mode("overwrite").parquet(f"{sink}/batch={number}"))
+             .option("checkpointLocation", store.checkpoint_dir("silver", name))
+             .trigger(availableNow=True).queryName(f"{store.prefix}_{name}").start())
+    _run(query)
+    logged = _read_batches(store.spark, sink, keep_number=True)
+    if logged is None:
+        return store.spark.createDataFrame([], changes.schema)
+    return keep_first(logged, keys, [F.desc("batch")]).drop("batch")
+
+
+def _earliest(row_columns: Sequence[str], id_column: str | None = None) -> Column:
+    """A value that is greatest for the earliest delivery; ties go to the lowest id, then the greatest other values."""
+    before = [(-F.unix_micros("ingestion_date")).alias("before")]
+    lowest = [(-F.col(id_column)).alias("low")] if id_column else []
+    return F.struct(*before, *lowest, *row_columns)
 
 
 # Deduplicating the lap feed ------------------------------------------------------
@@ -80,37 +104,59 @@ def stream_dedupe(spark: SparkSession, source: DataFrame, store: LayerStore,
                   keys=LAP_KEY, name: str = "lap_times_first") -> DataFrame:
     """Pass each key on once, at its first arrival.
 
-    Within a micro-batch the earliest delivery of a key wins (ties to the
-    greatest other values); keys already passed on by earlier batches are
-    dropped by an anti-join against the sink. Each batch writes its own
-    ``batch=<id>`` folder, so a replayed batch replaces only itself.
+    The earliest delivery of every key is kept as streaming state; ties go to
+    the greatest other values. The result is the same however the feed is cut
+    into batches, and in whatever order they come.
     """
-    sink = _batch_sink(store, name)
+    others = [c for c in source.columns if c not in keys and c != "ingestion_date"]
+    first = source.groupBy(*keys).agg(F.max(_earliest(others)).alias("first"))
+    rows = first.select(*[F.timestamp_micros(-F.col("first.before")).alias(c) if c == "ingestion_date" else
+                          F.col(c) if c in keys else F.col(f"first.{c}") for c in source.columns])
+    return _log_changes(rows, store, name, keys)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch, keys)
-        seen = _read_batches(spark, sink, before=batch_id)
-        if seen is not None:
-            first = first.join(seen.select(*keys), keys, "left_anti")
-        first.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    _drain_batches(source, store, name, handle)
-    out = _read_batches(spark, sink)
-    return out if out is not None else spark.createDataFrame([], source.schema)
+# Pairing the race and sprint feeds ---------------------------------------------------
+
+def provisional_points(results: DataFrame, sprint_results: DataFrame, store: LayerStore,
+                       name: str = "provisional_points") -> DataFrame:
+    """Each driver's weekend points as first announced, from the race and sprint feeds together.
+
+    State holds the first announcement of either feed for every race and driver,
+    so one side may arrive any time after the other. Later corrections change
+    nothing. ``complete_at`` is when the later of the two arrived.
+    """
+    def announced(feed: DataFrame, own: str, other: DataFrame, other_name: str) -> DataFrame:
+        columns = lambda df: df.columns[1:-1]  # all between the id and the load time
+        empty = other.select(_earliest(columns(other), other.columns[0])).schema[0].dataType
+        return feed.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+                           _earliest(columns(feed), feed.columns[0]).alias(own), F.lit(None).cast(empty).alias(other_name))
+
+    both = announced(results, "race", sprint_results, "sprint").unionByName(announced(sprint_results, "sprint", results, "race"))
+    first = both.groupBy("race_id", "driver_id").agg(F.max("race").alias("race"), F.max("sprint").alias("sprint"))
+    rows = first.select("race_id", "driver_id",
+                        (F.col("race.points") + F.coalesce("sprint.points", F.lit(0.0))).cast("float").alias("points"),
+                        F.col("race.position").alias("race_position"),
+                        F.timestamp_micros(-F.least("race.before", "sprint.before")).alias("complete_at"))
+    return _log_changes(rows, store, name, ["race_id", "driver_id"])
 
 
 # Running state per key -----------------------------------------------------------
 
 def _upsert_sink(store: LayerStore, name: str, keys: list[str]):
+    """Merge each batch into the table ``name``, rewriting only the parts that hold its first key's values."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.exists("silver", name):
-            merged = merge_rows(store.read("silver", name), store.stage("silver", name, batch), keys)
-            store.publish("silver", name, merged)
-        else:
-            store.publish("silver", name, batch)
+        path = f"{store.table_dir('silver', name)}/parts"
+        upsert_parts(store.spark, path, batch, keys, split_keys=keys[:1])
+        if not store.exists("silver", name):
+            store.register_path("silver", name, path)
     return handle
 
 
+def _read_parts(store: LayerStore, rows: DataFrame, name: str) -> DataFrame:
+    return store.read("silver", name).select(*rows.columns) if store.exists("silver", name) \
+        else store.spark.createDataFrame([], rows.schema)
+
+
 def live_lap_positions(spark: SparkSession, source: DataFrame, store: LayerStore,
                        name: str = "live_positions") -> DataFrame:
     """Each driver's latest running position in every race, kept as streaming state.
@@ -129,7 +175,7 @@ def live_lap_positions(spark: SparkSession, source: DataFrame, store: LayerStore
              .option("checkpointLocation", store.checkpoint_dir("silver", name))
              .trigger(availableNow=True).queryName(f"{store.prefix}_{name}").start())
     _run(query)
-    return store.read("silver", name)
+    return _read_parts(store, rows, name)
 
 
 def windowed_arrivals(spark: SparkSession, source: DataFrame, store: LayerStore,
@@ -151,7 +197,7 @@ def windowed_arrivals(spark: SparkSession, source: DataFrame, store: LayerStore,
              .option("checkpointLocation", store.checkpoint_dir("silver", name))
              .trigger(availableNow=True).queryName(f"{store.prefix}_{name}").start())
     _run(query)
-    return store.read("silver", name)
+    return _read_parts(store, rows, name)
 
 
 # Keeping silver current from the stream --------------------------------------------
@@ -259,6 +305,12 @@ def run_stream_dedupe_lap_times(spark, tables_dir):
     return stream_dedupe(spark, stream_table(spark, table_path(tables_dir, "lap_times")), store)
 
 
+def run_provisional_weekend_points(spark, tables_dir):
+    """Weekend points as first announced, paired from both results feeds."""
+    store = fresh_store(spark, "provisional")
+    return provisional_points(*[stream_table(spark, table_path(tables_dir, name)) for name in ("results", "sprint_results")], store)
+
+
 def run_live_lap_positions(spark, tables_dir):
     """Latest running position per driver and race from the lap feed."""
     store = fresh_store(spark, "live")

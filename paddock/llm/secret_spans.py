@@ -25,10 +25,31 @@ BASE_KINDS = ("assign", "access", "hex")
 KIND_ORDER = {kind: i for i, (kind, *_) in enumerate(PATTERNS)}
 # A value that this many owners hold is a copied example, not a credential of one of them.
 COPIED_OWNERS = 3
+# So is one in this many repositories, whoever owns them.
+COPIED_REPOSITORIES = 1_000
+# Steps taken at a time where a result grows with every step.
+GROUP = 64
+# Code points of a text that are cut out together.
+BLOCK = 4_096
 
 _SPAN = "struct<start:int,rank:int,end:int,value:binary>"
 
 
+def _in_groups(items: Column, step, kind: str) -> Column:
+    """Walk an array, adding up an offset and gathering results of type ``kind``.
+
+    ``step`` takes (state, item) to a state of ``at`` and ``out``. The items are
+    taken in groups, as every step copies the results gathered so far.
+    """
+    # the items stand in an array of one element, so that they are worked out once for all groups
+    groups = F.transform(F.array(items), lambda items: F.when(F.size(items) > 0, F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(items) - 1) / GROUP).cast("int")), lambda i: F.slice(items, i * GROUP + 1, GROUP))))[0]
+    state = lambda at: F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+    done = F.aggregate(groups, F.array().cast(f"array<struct<at:int,out:array<{kind}>>>"), lambda done, group: F.concat(done, F.array(
+        F.aggregate(group, state(F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))), step))))
+    return F.flatten(F.transform(done, lambda group: group["out"]))
+
+
 def _matches(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
     """Spans of all leftmost, non-overlapping matches, shorter values left out.
 
@@ -37,7 +58,6 @@ def _matches(text: Column, rank: int, pattern: str, group: int, least: int) -> C
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
@@ -47,11 +67,9 @@ def _matches(text: Column, rank: int, pattern: str, group: int, least: int) -> C
         keep = F.length(part["value"]) >= least
         if PATTERNS[rank][0] == "opaque":
             keep &= part["value"].rlike("[0-9]") & part["value"].rlike("[a-z]") & part["value"].rlike("[A-Z]")
-        return F.struct(end.alias("at"),
-                        F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(keep, F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["spans"]) \
-        .otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(text.rlike(pattern), _in_groups(parts, step, _SPAN)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def candidate_spans(text: Column) -> Column:
@@ -67,12 +85,13 @@ def candidate_spans(text: Column) -> Column:
 
 def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
          owner: str | Column = "source", repository: str | Column = "doc_id",
-         copied_owners: int = COPIED_OWNERS) -> DataFrame:
+         copied_owners: int = COPIED_OWNERS, copied_repositories: int = COPIED_REPOSITORIES) -> DataFrame:
     """One row per row of ``docs``: its id, ``text_key`` and the judged spans.
 
     ``spans`` is an array of (start, kind, end, owners, repositories, live), by
     start, then kind; offsets are code points, ends exclusive. ``live`` is true
-    unless ``copied_owners`` or more owners hold the value. Base kinds are
+    unless ``copied_owners`` owners or ``copied_repositories`` repositories, or more,
+    hold the value. Base kinds are
     always listed; opaque strings only where live. NULL texts count as empty,
     a NULL owner or repository as one of its own; an empty table gives no
     rows, and repeated rows each get the same spans. Other columns are ignored.
@@ -97,7 +116,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     names = F.array(*[F.lit(kind) for kind in KIND_ORDER])
     judged = spans.join(held, "value").select(
         "row", F.struct("start", "rank", F.get(names, F.col("rank")).alias("kind"), "end", "owners", "repositories",
-                        (F.col("owners") < copied_owners).alias("live")).alias("s")) \
+                        ((F.col("owners") < copied_owners) & (F.col("repositories") < copied_repositories)).alias("live")).alias("s")) \
         .where(F.col("s.live") | (F.col("s.rank") < len(BASE_KINDS)))
     listed = judged.groupBy("row").agg(F.sort_array(F.collect_list("s")).alias("spans"))
     empty = F.array().cast(listed.schema["spans"].dataType)
@@ -105,31 +124,45 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         .select("doc_id", "text_key", F.coalesce("spans", empty).alias("spans"))
 
 
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with its spans replaced, overlapping ones together.
+
+    The text is read in blocks first, so that no piece is searched for from the start.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    kept = _in_groups(spans, lambda state, s: F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(
+        s["start"] >= state["at"], F.concat(state["out"], F.array(F.struct(state["at"].alias("a"), s["start"].alias("b")))))
+        .otherwise(state["out"]).alias("out")), "struct<a:int,b:int>")
+
+    def piece(blocks: Column, a: Column, b: Column) -> Column:
+        first = F.floor(a / BLOCK).cast("int")
+        return F.substring(F.array_join(F.slice(blocks, first + 1, F.floor(b / BLOCK).cast("int") - first + 1), ""), a % BLOCK + 1, b - a)
+
+    # an array of one element, so that its parts are worked out once for all pieces
+    once = F.array(F.struct(blocks.alias("blocks"), kept.alias("kept"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("last"),
+                            F.length(text).alias("length")))
+    return F.transform(once, lambda x: F.array_join(F.concat(
+        F.transform(x["kept"], lambda k: piece(x["blocks"], k["a"], k["b"])),
+        F.array(piece(x["blocks"], x["last"], x["length"]))), mask))[0]
+
+
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
            mask: str = "[secret]", **options) -> DataFrame:
     """``docs`` with every live credential in its text replaced by ``mask``.
 
-    Rows, columns and all other text stay as they are. Overlapping spans are
-    replaced together.
+    Rows, columns and all other text stay as they are, NULL and empty texts
+    too; columns may have any names. Equal rows are treated alike, overlapping
+    spans are replaced together, and an empty table stays empty.
     """
     live = scan(docs, id_column, text_column, **options) \
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                F.filter("spans", lambda s: s["live"]).alias("_spans")) \
-        .where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"])
-    text = F.col(text_column)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= state["at"],
-                     F.concat(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.concat(state["parts"], F.array(gap)).alias("parts"))
-
-    clean = F.aggregate("_spans", start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    joined = docs.join(live, F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left")
-    return joined.select(*[F.when(F.col("_spans").isNull(), text).otherwise(clean).alias(c) if c == text_column
-                           else F.col(f"`{c}`") for c in docs.columns])
+        .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.filter("spans", lambda s: s["live"]).alias("spans")) \
+        .where(F.size("spans") > 0).dropDuplicates(["id", "key"])
+    # the row as one value, so that no name of its columns can clash
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    text = F.col("doc")[text_column]
+    joined = rows.join(live, F.col("doc")[id_column].eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("key")), "left")
+    return joined.select(*[F.when(F.col("spans").isNull(), text).otherwise(_masked(text, F.col("spans"), mask)).alias(c)
+                           if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def run_secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,16 +137,19 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     phrases = stage(phrases.withColumn("trie", trie).withColumn("place", place.cast("long")), "phrases")
 
     def build(rows: pa.Table) -> pa.Table:
-        # each phrase as the codes of its language and its words
-        langs, phrases = rows["lang"].to_pylist(), [phrase[:-1].split(" ") for phrase in rows["phrase"].to_pylist()]
-        known, words = sorted(set(langs)), sorted({word for phrase in phrases for word in phrase})
-        begin = {lang: i.to_bytes(CODE_BYTES) for i, lang in enumerate(known)}
-        code = {word: i.to_bytes(CODE_BYTES) for i, word in enumerate(words)}
-        keys = sorted((begin[lang] + b"".join([code[word] for word in phrase]), place)
-                      for lang, phrase, place in zip(langs, phrases, rows["place"].to_pylist()))
-        trie = Trie([key for key, _ in keys], np.array([place for _, place in keys]))
-        return pa.table({"trie": rows["trie"][:1], "size": pa.array([len(rows)]), "langs": pa.array([known]),
-                         "words": pa.array([" ".join(words)]), "cells": pa.array([trie.cells.tobytes()]), "found": pa.array([trie.found.tobytes()])})
+        # each phrase as a row of codes: its language, its words, and -1 behind them
+        phrases = pc.split_pattern(pc.utf8_rtrim(rows["phrase"].combine_chunks(), " "), " ")
+        langs, words = rows["lang"].combine_chunks().dictionary_encode(), phrases.flatten().dictionary_encode()
+        size = pc.list_value_length(phrases).to_numpy()
+        codes = np.full((len(rows), size.max() + 1), -1, np.int32)
+        codes[:, 0] = langs.indices
+        codes[:, 1:][np.arange(size.max()) < size[:, None]] = words.indices
+        order = np.lexsort(codes.T[::-1])
+        codes = codes[order]
+        letters = codes[codes >= 0].astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - CODE_BYTES:].ravel()
+        trie = Trie(letters, (size[order] + 1) * CODE_BYTES, rows["place"].to_numpy()[order])
+        return pa.table({"trie": rows["trie"][:1], "size": pa.array([len(rows)]), "langs": pa.array([langs.dictionary.to_pylist()]),
+                         "words": pa.array([" ".join(words.dictionary.to_pylist())]), "cells": pa.array([trie.cells.tobytes()]), "found": pa.array([trie.found.tobytes()])})
 
     tries = stage(phrases.groupBy("trie").applyInArrow(
         build, "trie int, size long, langs array<string>, words string, cells binary, found binary"), "tries")

@@ -121,14 +121,12 @@ class Trie:
     that ends in a state, or -1. The root is state 0.
     """
 
-    def __init__(self, keys: list[bytes], numbers: np.ndarray):
-        """``keys`` are different phrases as codes, in order; ``numbers`` are theirs."""
-        data = np.frombuffer(b"".join(keys), np.uint8)
-        length = np.fromiter(map(len, keys), np.int64, len(keys))
+    def __init__(self, data: np.ndarray, length: np.ndarray, numbers: np.ndarray):
+        """``data`` has the codes of different phrases in order, ``length`` their bytes, and ``numbers`` their numbers."""
         offset = np.cumsum(length) - length
         # nodes level by level; the edges of a node follow each other
-        node, active = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        parents, labels, nodes, ends = [], [], 1, np.zeros(len(keys), np.int64)
+        node, active = np.zeros(len(length), np.int64), np.arange(len(length))
+        parents, labels, nodes, ends = [], [], 1, np.zeros(len(length), np.int64)
         depth = 0
         while len(active):
             label = data[offset[active] + depth]

@@ -72,6 +72,7 @@ def test_trie_counts_every_position():
     phrases = [(a, b) for a in codes for b in codes if a < b]
     keys = sorted((b"".join(codes[w].to_bytes(3) for w in phrase), i) for i, phrase in enumerate(phrases))
     counts = np.zeros(len(keys), np.int64)
-    Trie([k for k, _ in keys], np.array([i for _, i in keys])).count(Words(pa.array(texts)).coded(codes), np.zeros(5, np.int64), counts)
+    letters = np.frombuffer(b"".join(k for k, _ in keys), np.uint8)
+    Trie(letters, np.array([len(k) for k, _ in keys]), np.array([i for _, i in keys])).count(Words(pa.array(texts)).coded(codes), np.zeros(5, np.int64), counts)
     expected = Counter(f"{a} {b} ".encode() for t in texts for a, b in zip(t.split(), t.split()[1:]))
     assert counts.tolist() == [expected[a + b] for a, b in phrases]

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from paddock.functions.clock import iso_date
 from paddock.operators.dedupe import keep_first
-from paddock.plans.gold import gold_job
 from paddock.plans.quality import utc_day
 from paddock.plans.silver import SilverFrames, clean, fresh_store
 from paddock.sources.datasets import table_path
@@ -51,9 +50,10 @@ def _run(query) -> None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
-def _drain_batches(stream: DataFrame, store: LayerStore, name: str,
-                   handle: Callable[[DataFrame, int], None]) -> None:
-    query = (stream.writeStream.foreachBatch(handle)
+def drain(stream: DataFrame, store: LayerStore, name: str, handle: Callable[[DataFrame, int], None],
+          mode: str = "append") -> None:
+    """Pass what is available to ``handle``, batch by batch."""
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handle)
              .option("checkpointLocation", store.checkpoint_dir("silver", name))
              .trigger(availableNow=True).queryName(f"{store.prefix}_{name}").start())
     _run(query)
@@ -219,7 +219,7 @@ def stream_results_upsert(spark: SparkSession, source: DataFrame, store: LayerSt
             cleaned = cleaned.join(stale, "result_id", "left_anti")
         store.upsert("silver", table, cleaned, ["result_id"])
 
-    _drain_batches(source, store, f"{table}_stream", handle)
+    drain(source, store, f"{table}_stream", handle)
     return store.read("silver", table)
 
 
@@ -264,39 +264,6 @@ def enrich_pit_stops(spark: SparkSession, source: DataFrame, results: DataFrame,
     return _append(rows, store, name)
 
 
-def streaming_season_standings(spark: SparkSession, results: DataFrame,
-                               sprint_results: DataFrame, races: DataFrame,
-                               drivers: DataFrame, store: LayerStore,
-                               season: int) -> DataFrame:
-    """Keep one season's standings current while results and sprint results stream in.
-
-    Each micro-batch of either feed is appended to its bronze mirror (a
-    ``batch=<id>`` folder, so replays replace themselves) and the season's
-    standings are recomputed from the mirrors and replaced atomically in gold.
-    """
-    mirrors = {"results": _batch_sink(store, "results_feed"),
-               "sprint_results": _batch_sink(store, "sprint_results_feed")}
-    schemas = {"results": results.schema, "sprint_results": sprint_results.schema}
-
-    def recompute() -> DataFrame:
-        frames = {"races": races, "drivers": drivers}
-        for name, sink in mirrors.items():
-            rows = _read_batches(spark, sink)
-            rows = rows if rows is not None else spark.createDataFrame([], schemas[name])
-            frames[name] = clean(rows, name)
-        return gold_job(store, frames, season, mode="replace")
-
-    def feed(name: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{mirrors[name]}/batch={batch_id}")
-            recompute()
-        return handle
-
-    _drain_batches(results, store, "results_feed", feed("results"))
-    _drain_batches(sprint_results, store, "sprint_results_feed", feed("sprint_results"))
-    return recompute()
-
-
 # Report entry points over the bronze tables of a folder --------------------------
 
 def run_stream_dedupe_lap_times(spark, tables_dir):
@@ -343,14 +310,3 @@ def run_stream_pit_stops_enriched(spark, tables_dir):
     frames = SilverFrames(spark, tables_dir)
     return enrich_pit_stops(spark, stream_table(spark, table_path(tables_dir, "pit_stops")),
                             frames["results"], frames["races"], store)
-
-
-def run_streaming_season_standings(spark, tables_dir, season: int = 2024):
-    """2024 standings kept current from the results and sprint results streams."""
-    store = fresh_store(spark, "livegold")
-    frames = SilverFrames(spark, tables_dir)
-    return streaming_season_standings(
-        spark, stream_table(spark, table_path(tables_dir, "results")),
-        stream_table(spark, table_path(tables_dir, "sprint_results")),
-        frames["races"], frames["drivers"], store, season)
-

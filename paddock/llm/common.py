@@ -29,6 +29,11 @@ def stage(df: DataFrame, label: str, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a row as one value, so that their names cannot clash with others in a join."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+
+
 def ascii_lower(column: Column) -> Column:
     """Lower-case A-Z only; other letters keep their case."""
     return F.translate(column, string.ascii_uppercase, string.ascii_lowercase)

@@ -2,10 +2,11 @@
 
 Inner products become distances by giving every vector one more component that
 lifts it to a common length: the nearest vectors are then those of the highest
-products. Vectors are dealt by nearest pivot into pages, and a query visits
-only pages that the triangle inequality leaves open. In a page, nodes hold a
-covering radius and each member's distance to its node's centre; both spare
-products that cannot enter a query's best.
+products. Pages hold vectors of one nearest pivot and of like distance to it. A
+query first sees the page that it lies in itself, which bounds its k-th best
+product, and then visits only pages that the triangle inequality leaves open. In
+a page, nodes hold a covering radius and each member's distance to its node's
+centre; both spare products that cannot enter a query's best.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import read_table, stage
+from paddock.session import cut_lineage
 
+# Least number of pivots. There is one per page, as long as the sample below has enough vectors.
 PIVOTS = 16
 # Vectors per page, per tree node, and queries that search a page together.
 PAGE_ROWS, NODE_ROWS, QUERY_ROWS = 16_384, 256, 4_096
-# Vectors that every query sees first, for a bound on its k-th best product.
+# Vectors that every query sees first, for a bound on its k-th best product. Pivots come from them.
 SAMPLE_ROWS = 1_024
+# Queries of a page that are compared with it at a time for a better bound.
+BOUND_ROWS = 512
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -110,7 +115,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, id_column: str = "ve
                                  usable.alias("usable")).where("usable").drop("usable")
                   .mapInArrow(to_whole, "row long, vec_id long, query boolean, v binary, square double"), "vectors")
     totals = whole.agg(F.max("square").alias("longest"), F.max(F.length("v")).alias("bytes"),
-                       F.count_if("query").alias("queries")).first()
+                       F.count_if("query").alias("queries"), F.count(F.lit(1)).alias("rows")).first()
     result = "query_row long, query_id long, vec_id long, row long, score double"
     if not totals.queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -119,50 +124,73 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, id_column: str = "ve
     sample = matrix(pa.array([r.v for r in whole.orderBy(F.xxhash64("row")).limit(SAMPLE_ROWS).select("v").collect()],
                              pa.binary()), width)
     pivots = np.unique(sample, axis=0)
-    pivots = pivots[np.random.default_rng(7).permutation(len(pivots))[:PIVOTS]]
+    pivots = pivots[np.random.default_rng(7).permutation(len(pivots))[:max(PIVOTS, totals.rows // PAGE_ROWS)]]
     heights = np.sqrt(np.maximum(longest - (pivots ** 2).sum(1), 0))
     shared = spark.sparkContext.broadcast((sample, pivots, heights))
 
     def assign(batches):
         _, pivots, heights = shared.value
         for batch in batches:
-            v = matrix(batch.column(2), width)
+            v = matrix(batch.column(3), width)
             height = np.sqrt(np.maximum(longest - (v ** 2).sum(1), 0))
             squares = 2 * longest - 2 * (v @ pivots.T + height[:, None] * heights)
             pivot = squares.argmin(1)
             away = np.sqrt(np.maximum(squares[np.arange(len(v)), pivot], 0))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), pa.array(pivot), pa.array(away)],
-                                             ["row", "vec_id", "v", "pivot", "away"])
-
-    dealt = stage(whole.select("row", "vec_id", "v").mapInArrow(
-        assign, "row long, vec_id long, v binary, pivot long, away double"), "vector-pages")
-    cover = {r.pivot: (r.away, -(-r.n // PAGE_ROWS)) for r in
-             dealt.groupBy("pivot").agg(F.max("away").alias("away"), F.count(F.lit(1)).alias("n")).collect()}
-
-    def route(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pivot), pa.array(away)],
+                                             ["row", "vec_id", "query", "v", "pivot", "away"])
+
+    # sorted by pivot and distance, and cut into pages of bounded size; equal vectors may fill many
+    place = ["pivot", "away", "row"]
+    dealt = stage(whole.select("row", "vec_id", "query", "v").mapInArrow(
+        assign, "row long, vec_id long, query boolean, v binary, pivot long, away double")
+        .repartitionByRange(*place).sortWithinPartitions(*place)
+        .withColumn("page", F.floor(F.monotonically_increasing_id() / PAGE_ROWS)), "vector-pages")
+    pages = cut_lineage(dealt.groupBy("pivot", "page").agg(F.min("away").alias("near"), F.max("away").alias("far")))
+    # one row per pivot, of which there are at most as many as vectors in the sample
+    near, far = np.full(len(pivots), np.inf), np.full(len(pivots), -np.inf)
+    for r in pages.groupBy("pivot").agg(F.min("near").alias("near"), F.max("far").alias("far")).collect():
+        near[r.pivot], far[r.pivot] = r.near, r.far
+
+    visits = pa.list_(pa.struct([("pivot", pa.int64()), ("low", pa.float64()), ("high", pa.float64())]))
+
+    def route(page: pa.Table) -> pa.Table:
+        """The queries of a page, each with a bound on its k-th best product and the pivots and distances to search."""
         sample, pivots, _ = shared.value
-        for batch in batches:
-            q = matrix(batch.column(2), width)
-            floor = np.full(len(q), -np.inf)
+        vectors, asking = matrix(page["v"], width), np.flatnonzero(page["query"].to_numpy())
+        out = [pa.table({"row": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "v": pa.array([], pa.binary()),
+                         "floor": pa.array([], pa.float64()), "visits": pa.array([], visits)})]
+        for at in range(0, len(asking), BOUND_ROWS):
+            own = asking[at:at + BOUND_ROWS]
+            q, floor = vectors[own], np.full(len(own), -np.inf)
             if len(sample) > k:  # the query itself may be in the sample
                 floor = np.partition(q @ sample.T, len(sample) - k - 1, axis=1)[:, len(sample) - k - 1]
+            if len(vectors) > k:
+                scores = q @ vectors.T
+                scores[np.arange(len(own)), own] = -np.inf
+                floor = np.maximum(floor, np.partition(scores, len(vectors) - k, axis=1)[:, len(vectors) - k])
             squares = (q ** 2).sum(1)
-            with np.errstate(invalid="ignore"):
-                reach = np.sqrt(np.maximum(squares + longest - 2 * floor, 0)) * (1 + 1e-9) + 1e-6
+            # as far away as a vector may lie, with room for rounding
+            reach = np.sqrt(np.maximum(squares + longest - 2 * floor, 0)) * (1 + 1e-9) + 1e-6
             away = np.sqrt(np.maximum(squares[:, None] + longest - 2 * q @ pivots.T, 0))
-            visits = [[p for p, (radius, _) in cover.items() if far[p] - radius <= r] for far, r in zip(away, reach)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(floor), pa.array(visits, pa.list_(pa.int64()))],
-                                             ["row", "vec_id", "v", "floor", "pivots"])
-
-    teams = -(-totals.queries // QUERY_ROWS)
-    pages = F.create_map(*[F.lit(int(x)) for p, (_, n) in cover.items() for x in (p, n)])
-    page_of = lambda pivot: F.get(F.map_values(F.map_filter(pages, lambda p, _: p == pivot)), F.lit(0))
-    asking = whole.where("query").select("row", "vec_id", "v") \
-        .mapInArrow(route, "row long, vec_id long, v binary, floor double, pivots array<long>") \
-        .select("row", "vec_id", "v", "floor", F.pmod(F.xxhash64("row"), F.lit(teams)).alias("team"), F.explode("pivots").alias("pivot")) \
-        .withColumn("page", F.explode(F.sequence(F.lit(0), page_of(F.col("pivot")) - 1)))
-    searched = dealt.withColumn("page", F.pmod(F.xxhash64("row"), page_of(F.col("pivot"))).cast("int")) \
-        .withColumn("team", F.explode(F.array(*[F.lit(t) for t in range(teams)]).cast("array<long>")))
+            low, high = away - reach[:, None], away + reach[:, None]
+            open_ = (low <= far) & (high >= near)
+            found = pa.StructArray.from_arrays([pa.array(np.nonzero(open_)[1]), pa.array(low[open_]), pa.array(high[open_])],
+                                               fields=list(visits.value_type))
+            starts = np.concatenate([[0], np.cumsum(open_.sum(1))]).astype(np.int32)
+            rows = page.take(pa.array(own))
+            out.append(pa.table({"row": rows["row"], "vec_id": rows["vec_id"], "v": rows["v"], "floor": pa.array(floor),
+                                 "visits": pa.ListArray.from_arrays(pa.array(starts), found)}))
+        return pa.concat_tables(out)
+
+    asking = stage(dealt.groupBy("pivot", "page").applyInArrow(
+        route, "row long, vec_id long, v binary, floor double, visits array<struct<pivot:long,low:double,high:double>>"), "vector-queries")
+    key = ["pivot", "page"]
+    reached = asking.withColumn("visit", F.explode("visits")).withColumn("pivot", F.col("visit.pivot")).join(pages, "pivot") \
+        .where((F.col("near") <= F.col("visit.high")) & (F.col("far") >= F.col("visit.low")))
+    # a page goes to as many tasks as its queries need
+    busy = cut_lineage(reached.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).alias("teams")))
+    asked = reached.join(busy, key).select(*key, F.pmod(F.xxhash64("row"), F.col("teams")).alias("team"), "row", "vec_id", "v", "floor")
+    searched = dealt.join(busy, key).select(*key, F.explode(F.sequence(F.lit(0).cast("long"), F.col("teams") - 1)).alias("team"), "row", "vec_id", "v")
 
     def search(queries: pa.Table, page: pa.Table) -> pa.Table:
         if not len(queries) or not len(page):
@@ -176,8 +204,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 20, id_column: str = "ve
         return pa.table({"query_row": own[q], "query_id": queries["vec_id"].take(pa.array(q)), "vec_id": pa.array(
             ids, mask=ids == np.iinfo(np.int64).max), "row": rows, "score": score})
 
-    key = ["pivot", "page", "team"]
-    found = asking.groupBy(*key).cogroup(searched.groupBy(*key)).applyInArrow(search, result)
+    found = asked.groupBy(*key, "team").cogroup(searched.groupBy(*key, "team")).applyInArrow(search, result)
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "row")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.common import WORD, read_table, stage
+from paddock.llm.common import WORD, read_table, stage, whole_row
 
 # Key ranges per source: only the range in which the budget ends is sorted.
 RANGES = 4096
@@ -99,7 +99,7 @@ def mix(docs: DataFrame, size: Column, quality: Column, weights: Sequence[float]
     plan = stage(plan, "mix-plan")
     hint = F.broadcast if small else lambda df: df
     planned = light.join(hint(plan.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    inside = planned.where(F.col("range") == F.col("last_range"))
+    inside = planned.where((F.col("range") == F.col("last_range")) & (F.col("size") > 0))
     summed = F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id", "row")
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     fitting = stage(inside.withColumn("summed", summed).where(F.col("summed") <= F.col("room"))
@@ -114,7 +114,7 @@ def mix(docs: DataFrame, size: Column, quality: Column, weights: Sequence[float]
         .groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "key", "doc_id", "row")).alias("m")) \
         .select("m.row")
     picked = fitting.select("row").unionByName(filler).withColumn("picked", F.lit(1))
-    extra = F.when(F.col("picked").isNotNull() | (F.col("range") < F.col("last_range")), 1).otherwise(0)
+    extra = F.when(F.col("picked").isNotNull() | ((F.col("range") < F.col("last_range")) & (F.col("size") > 0)), 1).otherwise(0)
     return planned.join(picked, "row", "left").select(
         "doc_id", "text_key", "size", "source_size", "target", (F.col("epochs") + extra).cast("int").alias("copies"))
 
@@ -123,14 +123,17 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with the same columns.
 
     Rows equal in id and text share their copies: each gets the mean number,
-    rounded up or down at random where it is no whole number.
+    rounded up or down at random where it is no whole number. Empty and NULL texts
+    come with complete epochs only. Columns may have any names, and an empty table
+    stays empty.
     """
     taken = mix(docs, word_count(F.col("text")), quality_weight(F.col("text")), **options) \
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")) \
-        .agg((F.sum("copies") / F.count(F.lit(1))).alias("_copies"))
-    keyed = docs.join(taken.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
-    return keyed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.floor(F.col("_copies") + F.rand(7)).cast("int")))) \
-        .select(*docs.columns)
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")) \
+        .agg((F.sum("copies") / F.count(F.lit(1))).alias("copies"))
+    keyed = docs.select(whole_row(docs).alias("doc")).join(
+        taken.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("doc.text") == F.col("key")))
+    return keyed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.floor(F.col("copies") + F.rand(7)).cast("int")))) \
+        .select("doc.*")
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Near-duplicate documents by SimHash, linked through a Gray-order index.
 
-Fingerprints within ``max_bits`` agree wholly on one of ``max_bits + 1`` bit
-blocks, so fingerprints meet in one bucket per block. Within a bucket they are
+Fingerprints are cut into blocks of bits. Those within ``max_bits`` agree wholly
+on all but ``max_bits`` blocks, so they meet in a bucket for one such choice of
+blocks. Larger tables are cut into more blocks: more choices, of which each fixes
+more bits, so that buckets stay small. Within a bucket fingerprints are
 sorted by Gray rank, which puts similar ones side by side, and grouped into
 nodes that hold the bits their members share. Comparing nodes first drops whole
 groups once the shared bits alone differ too much. A bucket hands on only a
@@ -11,6 +13,7 @@ spanning forest of its links, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.common import read_table, stage
+from paddock.llm.common import read_table, stage, whole_row
 from paddock.operators.graph import connected_components
+from paddock.operators.skew import spread_join
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 # Buckets above this many fingerprints are split; every two parts still meet.
 BUCKET_PART = 4096
+# Blocks are added until a bucket of evenly spread fingerprints holds at most this many.
+BUCKET_MEAN = 64
 # Children per index node, and candidate pairs compared at a time.
 FANOUT, PAIRS_AT_ONCE = 16, 1 << 20
 
@@ -122,14 +128,22 @@ def forest(codes: np.ndarray, max_bits: int) -> np.ndarray:
     return root
 
 
+def block_masks(rows: int, max_bits: int) -> list[int]:
+    """Bits to agree on, for every choice of all but ``max_bits`` blocks, as signed longs."""
+    blocks = max_bits + 1
+    while rows > BUCKET_MEAN * 2 ** (64 * (blocks - max_bits) // blocks):
+        blocks += 1
+    edges = [64 * b // blocks for b in range(blocks + 1)]
+    parts = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    masks = [sum(chosen) for chosen in combinations(parts, blocks - max_bits)]
+    return [mask - (mask >> 63 << 64) for mask in masks]
+
+
 def bucket_links(prints: DataFrame, max_bits: int = MAX_BITS, part_rows: int = BUCKET_PART) -> DataFrame:
     """Links ``src``, ``dst`` that join all distinct ``print`` values within ``max_bits`` bits."""
-    blocks = max_bits + 1
-    width = -(-64 // blocks)
-    one = lambda b: F.struct(F.lit(b).alias("block"), F.shiftrightunsigned(F.shiftleft(
-        F.col("print"), b * width), 64 - min(width, 64 - b * width)).alias("bits"))
-    placed = prints.select("print", F.explode(F.array(*[one(b) for b in range(blocks)])).alias("k")) \
-        .select("print", "k.block", "k.bits")
+    placed = prints.select("print", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("block"), F.col("print").bitwiseAND(F.lit(mask)).alias("bits"))
+        for i, mask in enumerate(block_masks(prints.count(), max_bits))])).alias("k")).select("print", "k.block", "k.bits")
     sizes = placed.groupBy("block", "bits").agg(F.count(F.lit(1)).alias("n"))
     parts = F.ceil(F.col("n") / part_rows).cast("int")
     part = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
@@ -187,28 +201,32 @@ def components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     """
     printed = stage(fingerprints(docs, id_column, text_column, words), "simhash")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
-    nodes = printed.groupBy("print").agg(first)
+    nodes = stage(printed.groupBy("print").agg(first), "simhash-prints")
     links = stage(bucket_links(nodes.select("print"), max_bits).distinct(), "simhash-links")
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     grouped = connected_components(ends, links).select(F.col("id").alias("print"), "component")
     firsts = nodes.join(grouped, "print").groupBy("component").agg(F.min("first").alias("group_first"))
-    # written first, so that the join below has no other step in its stages and
-    # Spark can split the partition of a fingerprint that very many documents share
     lookup = stage(nodes.join(grouped.join(firsts, "component"), "print", "left")
                    .select("print", F.coalesce("group_first", "first").alias("first")), "simhash-groups")
-    return printed.join(lookup, "print").select(
+    # very many documents may share a fingerprint
+    return spread_join(printed, lookup, ["print"]).select(
         "doc_id", "text_key", "print", F.col("first.doc_id").alias("component_id"),
         F.col("first.text_key").alias("component_key"))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document left of each near-duplicate group: that of the smallest id."""
-    found = components(docs, **options)
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``docs`` with one document left of each near-duplicate group: that of the smallest id.
+
+    NULL and empty texts are one group. Of repeated rows one stays; a row without
+    an id stays only where no other of its group has one. Columns may have any
+    names, and an empty table stays empty.
+    """
+    found = components(docs, id_column, text_column, **options)
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))) \
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
-    kept = docs.join(first, same)
-    return kept.dropDuplicates(["_id", "_key"]).select(*docs.columns)
+        .select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key")).distinct()
+    rows = docs.select(whole_row(docs).alias("doc"), F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("key"))
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("first_key")))
+    return kept.dropDuplicates(["id", "key"]).select("doc.*")
 
 
 def hex_print(column: Column) -> Column:

@@ -24,9 +24,6 @@ from paddock.llm.common import read_table, stage
 from paddock.llm.token_ids import TokenIds, vocabulary_path
 from paddock.session import new_run_root
 
-# A broadcast ranking has one entry per id of the vocabulary, of at most this many ids.
-MOST_IDS = 1 << 22
-
 # Documents coded at a time within a batch.
 CODED_AT_ONCE = 2000
 
@@ -124,8 +121,8 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, id
     """
     spark = docs.sparkSession
     tokens = stage(tokenize(docs, vocabulary, end_id, id_column, text_column), "token-ids", "snappy")
-    counted = id_counts(tokens).orderBy(F.desc("count"), "id").limit(MOST_IDS)
-    ranking = [row.id for row in counted.collect()]
+    # one entry per id of the vocabulary at most
+    ranking = [row.id for row in id_counts(tokens).orderBy(F.desc("count"), "id").collect()]
     spark.createDataFrame([(ranking,)], "ids array<long>").write.parquet(f"{path}/ranking")
     ranks = np.zeros(max(ranking, default=0) + 1, "<u4")
     ranks[ranking] = np.arange(len(ranking))

@@ -152,18 +152,19 @@ def score(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEX
     sides = labelled.agg(F.avg("toxic")).first()[0]
     if sides is None or sides in (0.0, 1.0):
         return docs.select("doc_id", F.lit(sides or 0.0).alias("score"))
-    lexicon = learn_lexicon(labelled)
+    # lexicon and trees see three quarters, the calibration the rest; all see everything if either part has one label only
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    if labelled.select(unseen, "toxic").distinct().count() < 4:
+        fit = check = F.lit(True)
+    else:
+        fit, check = ~unseen, unseen
+    lexicon = learn_lexicon(labelled.where(fit))
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
     known = assemble(stage(features(labelled, lexicon), "toxicity-features").coalesce(4))
-    unseen = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=4, stepSize=0.3, seed=7)
-    fit = known.where(~unseen)
-    model = trees.fit(fit if fit.select("toxic").distinct().count() == 2 else known)
+    model = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=4, stepSize=0.3, seed=7).fit(known.where(fit))
     raw = lambda df: model.transform(df).withColumn("raw", vector_to_array("probability")[1])
-    check = raw(known.where(unseen)).select("raw", "toxic")
-    if check.isEmpty():
-        check = raw(known).select("raw", "toxic")
-    calibrated = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(check)
+    calibrated = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated") \
+        .fit(raw(known.where(check)).select("raw", "toxic"))
     # a trace of the trees' own output keeps the order within calibrated steps
     return calibrated.transform(raw(assemble(features(texts, lexicon)))) \
         .select("doc_id", (0.98 * F.col("calibrated") + 0.02 * F.col("raw")).alias("score"))

@@ -68,3 +68,14 @@ def test_mixed_documents_and_empty_table(spark):
     out = mixing.mixed_documents(docs)
     assert out.columns == docs.columns and 2 <= out.where("doc_id = 1").count() <= 4
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_blank_texts_and_any_column_names(spark):
+    rows = [(i, "w w" if i % 2 else " ", "ab"[i % 4 > 1], 1, 2, 3) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int, copies int, `a.b` int")
+    for share in (0.7, 1.9, 2.5):
+        mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.lit(1.0), share=share).collect()
+        assert max(r.copies for r in mixed) <= 2
+        assert all(r.copies <= r.target // r.source_size for r in mixed if not r.size)
+    out = mixing.mixed_documents(docs)
+    assert out.columns == docs.columns and {tuple(r) for r in out.collect()} <= set(rows)

@@ -59,8 +59,19 @@ def test_groups_match_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(plain_groups(prints).values()))
 
 
-def test_split_buckets_lose_no_link(spark):
+@pytest.mark.parametrize("rows,choices", [(1 << 20, 4), (1 << 30, 10), (1 << 36, 20)])
+def test_any_choice_of_blocks_finds_near_prints(rows, choices):
+    masks, pick = simhash.block_masks(rows, 3), random.Random(4)
+    assert len(masks) == choices and all(rows >> mask.bit_count() <= 64 for mask in (m & (1 << 64) - 1 for m in masks))
+    for _ in range(500):
+        changed = sum(1 << b for b in pick.sample(range(64), 3))
+        assert any(changed & mask == 0 for mask in masks)
+
+
+@pytest.mark.parametrize("bucket_mean", [64, 1e-6])
+def test_split_buckets_lose_no_link(spark, monkeypatch, bucket_mean):
     """Chains of fingerprints three bits apart, in buckets far above the part size."""
+    monkeypatch.setattr(simhash, "BUCKET_MEAN", bucket_mean)
     pick, codes = random.Random(9), set()
     for _ in range(20):
         code = pick.getrandbits(64) & ~0xFFFF  # the lowest block is shared by all
@@ -86,6 +97,11 @@ def test_close_pairs_in_gray_order(n):
     assert found == {(i, j) for i in range(n) for j in range(i + 1, n) if (int(codes[i]) ^ int(codes[j])).bit_count() <= 2}
 
 
+def test_any_column_names(spark):
+    docs = spark.createDataFrame([(1, "same text", 5, 6, 7, "x"), (2, "same text", 5, 6, 7, "y")], "doc_id long, text string, _id int, id int, first_key int, `a.b` string")
+    assert [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()] == [(1, "same text", 5, 6, 7, "x")]
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "same text here", "p", "c", 0)] * 3 + [(None, "other words entirely", "p", "c", 0)], SCHEMA)
     assert simhash.components(docs).count() == 4

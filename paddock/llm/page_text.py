@@ -1,10 +1,10 @@
-"""Main text of web pages: markup first, then differences between near URLs.
+"""Main text of web pages by differences between near URLs, checked against markup.
 
-A page that marks its article is read from there. For other pages, text that a
-site repeats is found by comparing each page with its neighbours in order of
-URL path on the same host: lines are aligned by longest common subsequence, and
-shared ones are deleted. Lines inside a marked article are kept even if shared,
-as articles of a site quote the same passages.
+Text that a site repeats is found by comparing every page with its neighbours in
+order of URL path on the same host: lines are aligned by longest common
+subsequence, and shared ones are deleted. Where a page marks its article, the
+marks correct the outcome: lines of the article return even if shared, as
+articles of a site quote the same passages, and lines outside of it go.
 """
 
 from __future__ import annotations
@@ -171,40 +171,39 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
 
     A NULL or empty page has an empty text. Pages without a URL are neighbours
     of each other; order among equal URLs is by id, then content. Repeated rows
-    are copies and keep their text. An empty table gives no rows; other columns
-    are ignored.
+    are compared once and all have the same text. An empty table gives no rows;
+    other columns are ignored.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [blocks(page.as_py() or "") for page in batch.column(3)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(["\n".join(a) if a or not o else None for a, o in found], pa.string()),
-                 pa.array([[] if a else o for a, o in found], pa.list_(pa.string()))],
-                ["row", "page_id", "url", "text", "lines"])
-
-    read = stage(pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("page_id"),
-                              F.col(url_column).cast("string").alias("url"), F.col(html_column).alias("html"))
-                 .mapInArrow(parse, "row long, page_id long, url string, text string, lines array<string>"), "page-blocks")
-    marked, other = read.where("text is not null").select("page_id", "url", "text"), read.where("text is null")
-    if other.isEmpty():
-        return marked
+                [*batch.columns[:3], pa.array([len(a) for a, _ in found], pa.int32()), pa.array([a + o for a, o in found], pa.list_(pa.string()))],
+                ["page_id", "url", "version", "marked", "lines"])
+
+    url = F.col(url_column).cast("string")
+    read = pages.select(F.col(id_column).cast("long").alias("page_id"), url.alias("url"), F.xxhash64(url, html_column).alias("version"),
+                        F.col(html_column).alias("html")) \
+        .mapInArrow(parse, "page_id long, url string, version long, marked int, lines array<string>") \
+        .withColumn("page", F.struct(F.coalesce("page_id", F.lit(0)).alias("id"), "version"))
     host, path = host_and_path(F.col("url"))
     # only hashes of lines travel to the neighbours
-    hashed = number_in_order(other.select("row", host.alias("host"), path.alias("path"), "page_id", F.transform(
-        "lines", lambda x: F.xxhash64(x)).alias("codes")), [F.col(c) for c in ("host", "path", "page_id", "codes", "row")], "n")
-    hashed = stage(hashed.select("row", "host", "n", "codes"), "page-lines")
+    hashed = stage(read.select("page", host.alias("host"), path.alias("path"), F.transform("lines", lambda x: F.xxhash64(x)).alias("codes"))
+                   .dropDuplicates(["page"]), "page-lines")
+    hashed = stage(number_in_order(hashed, [F.col(c) for c in ("host", "path", "page.id", "codes", "page.version")], "n")
+                   .select("page", "host", "n", "codes"), "page-order")
     beside = lambda step, name: hashed.select((F.col("n") + step).alias("n"), "host", F.col("codes").alias(name))
     trio = hashed.join(beside(1, "before"), ["n", "host"], "left").join(beside(-1, "after"), ["n", "host"], "left")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [own_lines(a.as_py(), (b.as_py(), c.as_py())) for a, b, c in zip(*batch.columns[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.list_(pa.int32()))], ["row", "own"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.list_(pa.int32()))], ["page", "own"])
 
-    own = trio.select("row", "codes", "before", "after").mapInArrow(compare, "row long, own array<int>")
-    text = F.array_join(F.transform("own", lambda i: F.get("lines", i)), "\n")
-    return marked.unionByName(other.join(own, "row").select("page_id", "url", text.alias("text")))
+    own = trio.select("page", "codes", "before", "after").mapInArrow(compare, "page struct<id: long, version: long>, own array<int>")
+    kept = F.when(F.col("marked") > 0, F.sequence(F.lit(0), F.col("marked") - 1)).otherwise(F.col("own"))
+    return read.join(own, "page").select("page_id", "url", F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n").alias("text"))
 
 
 def run_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,3 +81,9 @@ def test_common_lines(seed):
     found = page_text.common_lines(a, b)
     rest = iter(b)
     assert len(found) == table[-1][-1] and all(a[i] in rest for i in found)
+
+
+def test_pages_with_and_without_a_marked_article_are_compared(spark):
+    page = lambda own: f"<div>Site name</div>{own}<div>Imprint</div>"
+    assert texts(spark, [(1, "http://a.org/1", page("<article><p>Marked story</p></article>")), (2, "http://a.org/2", page("<p>Open story</p>"))]) == {
+        1: "Marked story", 2: "Open story"}

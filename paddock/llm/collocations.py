@@ -1,32 +1,30 @@
 """Phrases whose words stand together more often than the words' own counts suggest.
 
-Three passes over the texts keep all but the frequent phrases out of the shuffles:
+Three steps keep all but the frequent phrases out of the shuffles:
 
 1. Every phrase falls into a bucket by its hash, and the buckets are counted.
 2. A phrase can only be frequent if its bucket is full enough, and those of all
    phrases within it are. The few that pass are the candidates.
-3. The candidates are sorted into tries of bounded size. Each is sent to all
-   tasks, which step through it from all positions of their texts at once and
-   count the phrases found. The counts of all tasks are added.
+3. In the same pass, each task sorts the candidates of a block of its texts into
+   a trie of bounded size, steps through it from all positions of the block at
+   once and counts the phrases found. The counts of all blocks are added.
 
-Buckets and tries keep their size if ``least`` grows with the corpus.
+A text only meets the trie of its own block, so the work grows with the texts
+and not with the texts times the candidates.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.common import read_table, stage
-from paddock.llm.phrase_trie import CODE_BYTES, Trie, in_slices, seeds
+from paddock.llm.phrase_trie import Block, in_slices, seeds
 
-# Candidates in one trie, at most 2 ** MOST_BUCKET_BITS buckets, and buckets or counts in one row.
-TRIE_PHRASES, MOST_BUCKET_BITS, ROW_SIZE = 1_000_000, 29, 1 << 16
+# Candidates at which a trie is full, at most 2 ** MOST_BUCKET_BITS buckets, and buckets or counts in one row.
+TRIE_PHRASES, MOST_BUCKET_BITS, ROW_SIZE = 500_000, 29, 1 << 16
 # Phrases that a task holds before it passes on their buckets.
 HELD_PHRASES = 8_000_000
 PARTS = "trie int, part int, places binary, counts binary"
@@ -92,12 +90,12 @@ def full_buckets(texts: DataFrame, least: int, longest: int, bits: int) -> np.nd
     return full.ravel()
 
 
-def candidates(texts: DataFrame, full: np.ndarray, longest: int, bits: int) -> DataFrame:
-    """All words and phrases that may be frequent by their buckets: ``lang`` and ``phrase``, a blank after each word."""
+def count_phrases(texts: DataFrame, full: np.ndarray, least: int, longest: int, bits: int) -> DataFrame:
+    """Words and phrases that occur ``least`` times or more: ``lang``, ``phrase`` (a blank after each word) and ``f``, how often."""
     shared = texts.sparkSession.sparkContext.broadcast(full)
 
-    def find(batches):
-        full, passed = shared.value, np.zeros(0, np.uint64)
+    def count(batches):
+        full, block = shared.value, Block()
         for words, langs in in_slices(batches):
             within, first, sizes, prints = np.ones(len(words), bool), [], [], []
             for length in range(1, longest + 1):
@@ -110,78 +108,15 @@ def candidates(texts: DataFrame, full: np.ndarray, longest: int, bits: int) -> D
                 first.append(at)
                 sizes.append(np.full(len(at), length))
                 prints.append(found[at])
-            # a task passes on each phrase once
-            prints = np.concatenate(prints)
-            order = np.argsort(prints)
-            prints = prints[order]
-            new = np.append(True, prints[1:] != prints[:-1])[:len(prints)]
-            if len(passed):
-                new &= passed[np.minimum(np.searchsorted(passed, prints), len(passed) - 1)] != prints
-            passed, order = np.sort(np.concatenate([passed, prints[new]])), order[new]
-            first = np.concatenate(first)[order]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(langs, pa.string()).take(pa.array(words.doc[first])),
-                words.phrases(first, np.concatenate(sizes)[order]).cast(pa.string())], ["lang", "phrase"])
-
-    return texts.mapInArrow(find, "lang string, phrase string").distinct()
-
-
-def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrases`` (``lang``, ``phrase``, a blank after each word) with ``f``, how often each occurs in ``texts``."""
-    spark = texts.sparkSession
-    phrases = stage(phrases, "candidates")
-    tries = phrases.count() // TRIE_PHRASES + 1
-    # phrases that begin with the same two words share a trie
-    trie = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 2)), F.lit(tries)).cast("int")
-    place = F.row_number().over(Window.partitionBy("trie").orderBy("lang", "phrase")) - 1
-    phrases = stage(phrases.withColumn("trie", trie).withColumn("place", place.cast("long")), "phrases")
-
-    def build(rows: pa.Table) -> pa.Table:
-        # each phrase as a row of codes: its language, its words, and -1 behind them
-        phrases = pc.split_pattern(pc.utf8_rtrim(rows["phrase"].combine_chunks(), " "), " ")
-        langs, words = rows["lang"].combine_chunks().dictionary_encode(), phrases.flatten().dictionary_encode()
-        size = pc.list_value_length(phrases).to_numpy()
-        codes = np.full((len(rows), size.max() + 1), -1, np.int32)
-        codes[:, 0] = langs.indices
-        codes[:, 1:][np.arange(size.max()) < size[:, None]] = words.indices
-        order = np.lexsort(codes.T[::-1])
-        codes = codes[order]
-        letters = codes[codes >= 0].astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - CODE_BYTES:].ravel()
-        trie = Trie(letters, (size[order] + 1) * CODE_BYTES, rows["place"].to_numpy()[order])
-        return pa.table({"trie": rows["trie"][:1], "size": pa.array([len(rows)]), "langs": pa.array([langs.dictionary.to_pylist()]),
-                         "words": pa.array([" ".join(words.dictionary.to_pylist())]), "cells": pa.array([trie.cells.tobytes()]), "found": pa.array([trie.found.tobytes()])})
-
-    tries = stage(phrases.groupBy("trie").applyInArrow(
-        build, "trie int, size long, langs array<string>, words string, cells binary, found binary"), "tries")
-
-    def counted(number: int) -> DataFrame:
-        row = tries.where(F.col("trie") == number).first()
-        shared = spark.sparkContext.broadcast(tuple(row)[1:])
-
-        def count(batches):
-            size, langs, words, cells, found = shared.value
-            trie, counts = Trie.from_bytes(cells, found), np.zeros(size, np.int64)
-            codes = {f"{word} ".encode(): i for i, word in enumerate(words.split(" "))}
-            begin = {lang: trie.after(i.to_bytes(CODE_BYTES)) for i, lang in enumerate(langs)}
-            for words, langs in in_slices(batches):
-                trie.count(words.coded(codes), np.array([begin.get(lang, -1) for lang in langs]), counts)
-            places = np.flatnonzero(counts)
-            yield from _parts(number, places, counts[places])
-
-        return texts.mapInArrow(count, PARTS)
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = _added(rows)
-        places = np.flatnonzero(total)
-        return pa.table({"trie": pa.array([rows["trie"][0].as_py()] * len(places), pa.int32()),
-                         "place": places + rows["part"][0].as_py() * ROW_SIZE, "f": total[places]})
+            block.add(words, langs, np.concatenate(first), np.concatenate(sizes), np.concatenate(prints))
+            if len(block) > TRIE_PHRASES:
+                yield block.counted()
+                block = Block()
+        if len(block):
+            yield block.counted()
 
-    numbers = [r.trie for r in tries.select("trie").collect()]
-    if not numbers:
-        return spark.createDataFrame([], "lang string, phrase string, f long")
-    counts = reduce(DataFrame.unionByName, map(counted, numbers)).groupBy("trie", "part") \
-        .applyInArrow(add, "trie int, place long, f long")
-    return stage(phrases.join(counts, ["trie", "place"]).select("lang", "phrase", "f"), "phrase-counts")
+    return texts.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f")) \
+        .where(F.col("f") >= least)
 
 
 def collocations(docs: DataFrame, least: int = 10, longest: int = 3, contained_percent: int = 50, top: int = 2_000,
@@ -204,9 +139,9 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, contained_p
     phrases = (words.agg(F.sum("n")).first()[0] or 0) * longest
     # so many buckets that few rare phrases share a full one
     bits = min(MOST_BUCKET_BITS, max(16, (phrases * 3 // least).bit_length()))
-    counts = count_phrases(texts, candidates(texts, full_buckets(texts, least, longest, bits), longest, bits)) \
+    counts = stage(count_phrases(texts, full_buckets(texts, least, longest, bits), least, longest, bits), "phrase-counts") \
         .select("lang", F.split(F.rtrim("phrase"), " ").alias("words"), "f")
-    frequent = counts.where((F.size("words") > 1) & (F.col("f") >= least))
+    frequent = counts.where(F.size("words") > 1)
     within = frequent.where(F.size("words") > 2).select("lang", "f", F.explode(F.flatten(F.transform(
         F.sequence(F.lit(2), F.size("words") - 1), lambda size: F.transform(
             F.sequence(F.lit(1), F.size("words") - size + 1), lambda at: F.slice("words", at, size))))).alias("words")) \

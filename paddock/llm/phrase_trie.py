@@ -91,12 +91,22 @@ class Words:
         found = pa.Array.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(self.start), pa.py_buffer(self.data)]) \
             .dictionary_encode()
         code = np.array([codes.get(w, NO_CODE) for w in found.dictionary.to_pylist()], ">u4")[found.indices.to_numpy()]
-        out = Words.__new__(Words)
-        out.data = code.view(np.uint8).reshape(-1, 4)[:, 4 - CODE_BYTES:].ravel()
-        out.start, out.doc = np.arange(len(self) + 1) * CODE_BYTES, self.doc
-        out.end = np.searchsorted(self.start, self.end) * CODE_BYTES
+        return Words.of_codes(code.view(np.uint8).reshape(-1, 4)[:, 4 - CODE_BYTES:].ravel(), self.doc,
+                              np.searchsorted(self.start, self.end) * CODE_BYTES)
+
+    @classmethod
+    def of_codes(cls, data: np.ndarray, doc: np.ndarray, end: np.ndarray) -> Words:
+        """Words whose codes are ``data``."""
+        out = cls.__new__(cls)
+        out.data, out.start, out.doc, out.end = data, np.arange(len(doc) + 1) * CODE_BYTES, doc, end
         return out
 
+    def codes(self) -> np.ndarray:
+        """The codes of coded words as numbers."""
+        wide = np.zeros((len(self), 4), np.uint8)
+        wide[:, 4 - CODE_BYTES:] = self.data.reshape(-1, CODE_BYTES)
+        return wide.view(">u4").ravel().astype(np.int32)
+
 
 def in_slices(batches, text: int = 0, kind: int = 1) -> Iterator[tuple[Words, list[str]]]:
     """The words of successive groups of texts, with the value of column ``kind`` of each text."""
@@ -174,13 +184,6 @@ class Trie:
         self.cells[state] += base
         self.found[state[ends]] = numbers
 
-    @classmethod
-    def from_bytes(cls, cells: bytes, found: bytes) -> Trie:
-        """The trie whose arrays these are."""
-        trie = cls.__new__(cls)
-        trie.cells, trie.found = np.frombuffer(cells, np.int64), np.frombuffer(found, np.int32)
-        return trie
-
     def after(self, prefix: bytes) -> int:
         """The state after ``prefix``, or -1."""
         state = 0
@@ -208,3 +211,64 @@ class Trie:
             at += 1
             going = np.flatnonzero(going & (at < end))
             state, base, at, end = child[going], cell[going] & _BASE, at[going], end[going]
+
+
+class Block:
+    """Some texts with the phrases that are to be counted in them.
+
+    Texts are held as word codes, in their order, and each phrase once, as a row
+    of codes: its language, its words, and -1 behind them.
+    """
+
+    def __init__(self):
+        self.codes: dict[bytes, int] = {}
+        self.langs: dict[str, int] = {}
+        self.texts: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        self.phrases: list[np.ndarray] = []
+        self.prints = np.zeros(0, np.uint64)
+
+    def __len__(self) -> int:
+        return len(self.prints)
+
+    def add(self, words: Words, langs: list[str], first: np.ndarray, size: np.ndarray, prints: np.ndarray) -> None:
+        """Add ``words``, and the phrases of ``size`` words that begin at the words ``first`` and have the hashes ``prints``.
+
+        The words of a phrase must be among the phrases themselves.
+        """
+        order = np.argsort(prints)
+        prints = prints[order]
+        new = np.append(True, prints[1:] != prints[:-1])[:len(prints)]
+        if len(self):
+            new &= self.prints[np.minimum(np.searchsorted(self.prints, prints), len(self) - 1)] != prints
+        self.prints, order = np.sort(np.concatenate([self.prints, prints[new]]), kind="stable"), order[new]
+        first, size = first[order], size[order]
+        for word in words.phrases(first[size == 1], size[size == 1]).cast(pa.large_binary()).to_pylist():
+            self.codes.setdefault(word, len(self.codes))
+        coded = words.coded(self.codes)
+        code = coded.codes()
+        lang = np.array([self.langs.setdefault(x, len(self.langs)) for x in langs], np.int32)
+        rows = np.full((len(first), size.max(initial=1) + 1), -1, np.int32)
+        rows[:, 0] = lang[words.doc[first]]
+        for i in range(1, rows.shape[1]):
+            rows[size >= i, i] = code[first[size >= i] + i - 1]
+        self.phrases.append(rows)
+        self.texts.append((coded.data, coded.doc.astype(np.int32), coded.end.astype(np.int32), lang))
+
+    def counted(self) -> pa.RecordBatch:
+        """``lang``, ``phrase`` (a blank after each word) and ``f``, how often it occurs in the texts."""
+        rows = np.full((len(self), max(part.shape[1] for part in self.phrases)), -1, np.int32)
+        at = 0
+        for part in self.phrases:
+            rows[at:at + len(part), :part.shape[1]] = part
+            at += len(part)
+        rows = rows[np.lexsort(rows.T[::-1])]
+        letters = rows[rows >= 0].astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - CODE_BYTES:].ravel()
+        trie, counts = Trie(letters, (rows >= 0).sum(1) * CODE_BYTES, np.arange(len(rows))), np.zeros(len(rows), np.int64)
+        begin = np.array([trie.after(i.to_bytes(CODE_BYTES)) for i in range(len(self.langs))])
+        for data, doc, end, lang in self.texts:
+            trie.count(Words.of_codes(data, doc, end), begin[lang], counts)
+        words = pa.array(list(self.codes), pa.large_binary())
+        parts = [words.take(pa.array(column, mask=column < 0)) for column in rows[:, 1:].T]
+        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()), null_handling="replace", null_replacement=b"")
+        return pa.RecordBatch.from_arrays([pa.array(list(self.langs), pa.string()).take(pa.array(rows[:, 0])),
+                                           phrases.cast(pa.large_string()).cast(pa.string()), pa.array(counts)], ["lang", "phrase", "f"])

@@ -76,3 +76,17 @@ def test_trie_counts_every_position():
     Trie(letters, np.array([len(k) for k, _ in keys]), np.array([i for _, i in keys])).count(Words(pa.array(texts)).coded(codes), np.zeros(5, np.int64), counts)
     expected = Counter(f"{a} {b} ".encode() for t in texts for a, b in zip(t.split(), t.split()[1:]))
     assert counts.tolist() == [expected[a + b] for a, b in phrases]
+
+
+def test_texts_are_read_as_often_for_many_phrases(spark, monkeypatch, rows):
+    monkeypatch.setattr(co, "TRIE_PHRASES", 50)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    frame = spark.createDataFrame([(r[0], r[1]) for r in rows], "text string, lang string").mapInArrow(seen, "text string, lang string")
+    assert len(co.collocations(frame).collect()) > 100
+    assert read.value == 3 * len(rows)

@@ -3,12 +3,13 @@
 import datetime as dt
 import math
 import os
+import time
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import analytics, laps, profile
+from paddock.plans import analytics, form, insights, laps, profile
 from paddock.plans.silver import SilverFrames
 from paddock.sources.datasets import read_table
 
@@ -71,3 +72,23 @@ def test_profile_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "a int, `b.c` string")
     assert [tuple(r) for r in profile.column_profile(empty, "none").orderBy("column_name").collect()] == [
         ("none", name, 0, 0, 0, 0, 0, 0, None, None) for name in ("a", "b.c")]
+
+
+@pytest.fixture
+def many_laps(spark, tmp_path):
+    spark.range(40_000).select((F.col("id") % 40).alias("race_id"), F.expr("id div 40 % 20").alias("driver_id"), F.expr("int(id div 800 + 1)").alias("lap"),
+                               F.expr("int(90000 + id % 977)").alias("milliseconds"), F.lit(1).alias("position")).write.parquet(f"{tmp_path}/laps")
+    return spark.read.parquet(f"{tmp_path}/laps")
+
+
+
+def test_lap_profiles_are_worked_out_once(spark, many_laps):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert insights.lap_profile_clusters(many_laps.mapInArrow(seen, many_laps.schema)).count() == 800
+    assert read.value == 40_000

@@ -150,7 +150,12 @@ def rescored_season_standings(results: DataFrame, races: DataFrame) -> DataFrame
 
 
 def season_results_grid(results: DataFrame, races: DataFrame, season: int) -> DataFrame:
-    """Each driver's finishing position in every race of a season, in race order."""
+    """Each driver's finishing position in every race of a season, in race order.
+
+    Each list is put together from the driver's own races and runs of NULL
+    between them. Drivers stay spread over all tasks, as their lists are long
+    where a season has many races.
+    """
     season_races = races.where(F.col("year") == season).select("race_id", iso_date("date").alias("d"))
     order = F.row_number().over(Window.partitionBy(F.lit(season)).orderBy(
         F.col("d").asc_nulls_last(), "race_id"))
@@ -158,12 +163,15 @@ def season_results_grid(results: DataFrame, races: DataFrame, season: int) -> Da
     race_count = numbered.count()
     per_race = (results.select("race_id", "driver_id", "position")
                 .join(numbered.select("race_id", "race_order"), "race_id")
+                .repartition(int(results.sparkSession.conf.get("spark.sql.shuffle.partitions")), "driver_id")
                 .groupBy("driver_id", "race_order").agg(F.min("position").alias("p")))
-    per_driver = per_race.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("races_entered"),
-        F.map_from_entries(F.collect_list(F.struct("race_order", "p"))).alias("m"))
-    positions = F.transform(F.sequence(F.lit(1), F.lit(max(race_count, 1))),
-                            lambda i: F.element_at(F.col("m"), i))
+    before = F.lag("race_order", 1, 0).over(Window.partitionBy("driver_id").orderBy("race_order"))
+    per_driver = per_race.withColumn("missed", F.col("race_order") - before - 1).groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("races_entered"), F.max("race_order").alias("last"),
+        F.sort_array(F.collect_list(F.struct("race_order", "missed", "p"))).alias("entered"))
+    nothing = lambda times: F.array_repeat(F.lit(None).cast("int"), times)
+    positions = F.concat(F.flatten(F.transform("entered", lambda e: F.concat(nothing(e["missed"]), F.array(e["p"])))),
+                         nothing(F.lit(race_count) - F.col("last")))
     return per_driver.select("driver_id", F.col("races_entered").cast("bigint").alias("races_entered"),
                        positions.alias("positions"))
 

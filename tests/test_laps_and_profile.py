@@ -92,3 +92,13 @@ def test_lap_profiles_are_worked_out_once(spark, many_laps):
 
     assert insights.lap_profile_clusters(many_laps.mapInArrow(seen, many_laps.schema)).count() == 800
     assert read.value == 40_000
+
+
+def test_grid_of_a_season_with_very_many_races(spark):
+    races = spark.range(30_000).select(F.col("id").alias("race_id"), F.lit(2024).alias("year"), F.lit("2024-03-01").alias("date"))
+    results = spark.range(30_000 * 40).select(F.expr("id div 40").alias("race_id"), F.expr("id % 40").alias("driver_id"), F.expr("int(id % 40 + 1)").alias("position"))
+    began = time.monotonic()
+    found = analytics.season_results_grid(results.where("race_id % 3 = 1"), races, 2024).collect()
+    assert time.monotonic() - began < 30
+    assert {r.driver_id: (r.races_entered, r.positions) for r in found} == {
+        d: (10_000, [None, d + 1, None] * 10_000) for d in range(40)}

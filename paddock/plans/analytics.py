@@ -257,20 +257,23 @@ def lap_time_consistency(lap_times: DataFrame) -> DataFrame:
         F.stddev_samp("milliseconds").alias("stddev_ms"), F.min("milliseconds").alias("best_ms"))
 
 
+def with_gaps(laps: DataFrame) -> DataFrame:
+    """``laps`` with ``cumulative_ms``, a driver's race time so far, and ``gap_ms`` to the fastest of that lap.
+
+    Both are NULL where an earlier lap has no time. Rows are dealt by race once;
+    running times and leaders are found there.
+    """
+    timed = F.when(F.col("lap") >= 1, F.col("milliseconds").cast("bigint"))
+    w = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = laps.repartition("race_id").withColumn("_timed", F.count(timed).over(w)).withColumn("_sum", F.sum(timed).over(w)) \
+        .withColumn("cumulative_ms", F.when((F.col("lap") >= 1) & (F.col("_timed") == F.col("lap")), F.col("_sum"))).drop("_timed", "_sum")
+    return running.withColumn("gap_ms", F.col("cumulative_ms") - F.min("cumulative_ms").over(Window.partitionBy("race_id", "lap")))
+
+
 def gap_to_leader_by_lap(lap_times: DataFrame) -> DataFrame:
     """Running race time per driver and lap, and the gap to the fastest running time."""
-    rows = lap_times.where(F.col("lap") >= 1).select("race_id", "driver_id", "lap", "milliseconds")
-    w = Window.partitionBy("race_id", "driver_id").orderBy("lap") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = rows.select(
-        "race_id", "driver_id", "lap",
-        F.sum(F.col("milliseconds").cast("bigint")).over(w).alias("cumulative_ms"),
-        F.count("milliseconds").over(w).alias("timed_laps"))
-    complete = running.where(F.col("timed_laps") == F.col("lap")).drop("timed_laps")
-    leader = complete.groupBy("race_id", "lap").agg(F.min("cumulative_ms").alias("leader_ms"))
-    return complete.join(leader, ["race_id", "lap"]).select(
-        "race_id", "driver_id", "lap", "cumulative_ms",
-        (F.col("cumulative_ms") - F.col("leader_ms")).alias("gap_ms"))
+    return with_gaps(lap_times.select("race_id", "driver_id", "lap", "milliseconds")).where("cumulative_ms is not null") \
+        .select("race_id", "driver_id", "lap", "cumulative_ms", "gap_ms")
 
 
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:

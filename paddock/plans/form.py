@@ -116,22 +116,18 @@ def stint_pace_degradation(stints: DataFrame, lap_times: DataFrame) -> DataFrame
 def on_track_battles(gaps: DataFrame, close_ms: int = CLOSE_MS, least_laps: int = BATTLE_LAPS) -> DataFrame:
     """Runs of laps at which the same two drivers are within ``close_ms`` of each other.
 
-    Cars meet through slots of ``close_ms`` of race time: only those of the same
-    or the next slot are compared, not all pairs of a lap.
+    Each car of a lap only meets those that follow it within ``close_ms``, not
+    all others. All steps keep the rows of a race together.
     """
-    cars = gaps.select("race_id", "lap", "driver_id", F.col("cumulative_ms").alias("ms"),
-                       F.floor(F.col("cumulative_ms") / close_ms).alias("slot"))
-    other = cars.select("race_id", "lap", F.col("driver_id").alias("other_id"), F.col("ms").alias("other_ms"),
-                        F.explode(F.array(F.col("slot"), F.col("slot") + 1)).alias("slot"))
-    gap = F.col("ms") - F.col("other_ms")
-    # of two cars in one slot only the pair with the lower id first counts
-    same_slot = F.floor(F.col("other_ms") / close_ms) == F.col("slot")
-    close = cars.join(other, ["race_id", "lap", "slot"]) \
-        .where((F.abs(gap) <= close_ms) & (~same_slot | (F.col("driver_id") < F.col("other_id"))) & (F.col("driver_id") != F.col("other_id")))
-    low_first = F.col("driver_id") < F.col("other_id")
-    pairs = close.select(
-        "race_id", "lap", F.least("driver_id", "other_id").alias("driver_id"), F.greatest("driver_id", "other_id").alias("rival_id"),
-        F.abs(gap).alias("gap_ms"), F.when(low_first, gap <= 0).otherwise(gap >= 0).alias("ahead"))
+    behind = Window.partitionBy("race_id", "lap").orderBy("cumulative_ms").rangeBetween(Window.currentRow, close_ms)
+    near = F.collect_list(F.struct(F.col("driver_id").alias("id"), F.col("cumulative_ms").alias("ms"))).over(behind)
+    cars = gaps.withColumn("near", near).select("race_id", "lap", "driver_id", F.col("cumulative_ms").alias("ms"), F.explode("near").alias("other"))
+    gap = F.col("other.ms") - F.col("ms")
+    # cars with equal times meet twice; the lower id then counts as ahead
+    low_first = F.col("driver_id") < F.col("other.id")
+    pairs = cars.where((F.col("driver_id") != F.col("other.id")) & ((gap > 0) | low_first)).select(
+        "race_id", "lap", F.least("driver_id", "other.id").alias("driver_id"), F.greatest("driver_id", "other.id").alias("rival_id"),
+        gap.alias("gap_ms"), low_first.alias("ahead"))
     pair = Window.partitionBy("race_id", "driver_id", "rival_id").orderBy("lap")
     runs = pairs.withColumn("run", F.col("lap") - F.row_number().over(pair)).withColumn("before", F.lag("ahead").over(pair)) \
         .withColumn("swapped", (F.lag("lap").over(pair) == F.col("lap") - 1) & (F.col("before") != F.col("ahead")))

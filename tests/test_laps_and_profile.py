@@ -81,6 +81,16 @@ def many_laps(spark, tmp_path):
     return spark.read.parquet(f"{tmp_path}/laps")
 
 
+def dealt(frame):
+    """How often the plan of ``frame`` deals rows by a key."""
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_laps_are_dealt_once_for_gaps_and_battles(spark, many_laps):
+    for report in (analytics.gap_to_leader_by_lap(many_laps), form.on_track_battles(analytics.gap_to_leader_by_lap(many_laps))):
+        assert dealt(report) == 1
+
+
 
 def test_lap_profiles_are_worked_out_once(spark, many_laps):
     read = spark.sparkContext.accumulator(0)

@@ -91,6 +91,13 @@ def test_laps_are_dealt_once_for_gaps_and_battles(spark, many_laps):
         assert dealt(report) == 1
 
 
+def test_wide_table_deals_laps_by_race_alone(spark, many_laps, sf001):
+    silver = SilverFrames(spark, sf001)
+    frames = {name: silver[name].limit(5) for name in ("races", "drivers", "results", "pit_stops")}
+    plan = laps.lap_entries({**frames, "lap_times": many_laps})._jdf.queryExecution().executedPlan().toString()
+    # only the few pit stops are told apart by lap
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "lap#" in line]) == 1
+
 
 def test_lap_profiles_are_worked_out_once(spark, many_laps):
     read = spark.sparkContext.accumulator(0)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from paddock.session import cut_lineage
 
+# Nodes whose scores are sent to every task in each iteration.
+BROADCAST_NODES = 2_000_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
@@ -52,44 +55,41 @@ def finish_order_pagerank(rows: DataFrame, damping: float = 0.85, tolerance: flo
     ``rows`` has ``group`` (a race), ``node`` (a driver) and ``rank`` (the
     finishing position). Every pair of rows in a group where ``a`` has the
     smaller rank links ``b``'s node to ``a``'s with weight 1. Instead of
-    materialising those pairs, each iteration sums, per group and rank, the
-    score share of the rows with larger ranks: one window over distinct
-    (group, rank) values. Iterates from a uniform start until the total
+    materialising those pairs, each iteration sums, per group, the score share
+    of the rows with larger ranks. The rows are dealt once, neighbouring groups
+    together: a task then has all of a group and meets few nodes, and only its
+    sum for each node is shuffled. Iterates from a uniform start until the total
     absolute change is below ``tolerance``. Returns ``node`` and ``score``.
     """
     by_rank = Window.partitionBy("group").orderBy("rank")
-    placed = rows.select("group", "node", "rank").withColumns({
-        "ahead": F.rank().over(by_rank) - 1,
-        "behind": F.rank().over(Window.partitionBy("group").orderBy(F.col("rank").desc())) - 1,
-    })
-    placed = cut_lineage(placed)
+    placed = cut_lineage(rows.select("group", "node", "rank").repartitionByRange("group").select(
+        "group", "node", (F.rank().over(by_rank) - 1).alias("ahead"),
+        (F.rank().over(Window.partitionBy("group").orderBy(F.col("rank").desc())) - 1).alias("behind")))
     degree = placed.groupBy("node").agg(F.sum("ahead").alias("out_w"), F.sum("behind").alias("in_w"))
     nodes = cut_lineage(degree.where((F.col("out_w") > 0) | (F.col("in_w") > 0))
                         .select("node", F.col("out_w").cast("double").alias("out_w")))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    scores = cut_lineage(nodes.select("node", "out_w", F.lit(1.0 / n).alias("score")))
-    linked = placed.join(nodes.select("node"), "node", "left_semi").select("group", "node", "rank")
-    linked = cut_lineage(linked)
-    before = Window.partitionBy("group").orderBy(F.col("rank").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # small enough to send to every task; otherwise the rows meet the shares in a shuffle
+    to_tasks = F.broadcast if n <= BROADCAST_NODES else lambda df: df
+    linked = placed.join(to_tasks(nodes.select("node")), "node", "left_semi").select("group", "node", "ahead") \
+        .repartitionByRange("group").persist()
+    linked.count()  # once stored, Spark knows that a group's rows lie together
+    behind = Window.partitionBy("group").orderBy(F.col("ahead").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    scores, dangling = nodes.withColumn("score", F.lit(1.0 / n)), F.sum(F.when(F.col("out_w") == 0, F.col("new")))
+    lost = nodes.where(F.col("out_w") == 0).count() / n
     for _ in range(max_iterations):
         share = scores.select("node", F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w"))
                               .otherwise(0.0).alias("share"))
-        dangling = scores.where(F.col("out_w") == 0).agg(F.sum("score")).first()[0] or 0.0
-        per_rank = linked.join(share, "node").groupBy("group", "rank").agg(F.sum("share").alias("s"))
-        from_behind = per_rank.select("group", "rank",
-                                      F.coalesce(F.sum("s").over(before), F.lit(0.0)).alias("inflow"))
-        inflow = linked.join(from_behind, ["group", "rank"]).groupBy("node") \
-            .agg(F.sum("inflow").alias("inflow"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = scores.join(inflow, "node", "left").select(
-            "node", "out_w", "score",
-            (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("new"))
-        updated = cut_lineage(updated)
-        change = updated.agg(F.sum(F.abs(F.col("new") - F.col("score")))).first()[0]
+        inflow = linked.join(to_tasks(share), "node").select("node", F.sum("share").over(behind).alias("inflow")) \
+            .groupBy("node").agg(F.sum("inflow").alias("inflow"))
+        base = (1.0 - damping) / n + damping * lost / n
+        updated = cut_lineage(scores.join(inflow, "node", "left").select(
+            "node", "out_w", "score", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("new")))
+        change, lost = updated.agg(F.sum(F.abs(F.col("new") - F.col("score"))), F.coalesce(dangling, F.lit(0.0))).first()
         scores = updated.select("node", "out_w", F.col("new").alias("score"))
         if change < tolerance:
             break
+    linked.unpersist()
     return scores.select("node", "score")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.clock import iso_date
-from paddock.operators.dedupe import keep_first
+from paddock.operators.dedupe import earliest_per_key, keep_first
 from paddock.plans.quality import utc_day
 from paddock.plans.silver import SilverFrames, clean, fresh_store
 from paddock.sources.datasets import table_path
@@ -104,15 +104,29 @@ def stream_dedupe(spark: SparkSession, source: DataFrame, store: LayerStore,
                   keys=LAP_KEY, name: str = "lap_times_first") -> DataFrame:
     """Pass each key on once, at its first arrival.
 
-    The earliest delivery of every key is kept as streaming state; ties go to
-    the greatest other values. The result is the same however the feed is cut
-    into batches, and in whatever order they come.
+    Each batch is reduced to the earliest delivery of every key (ties go to the
+    greatest other values), and what was passed on before is dropped. The rest is
+    written to a folder of its own, which a replayed batch replaces; these folders
+    hold the keys seen so far. The result is the same however the feed is cut into
+    batches, and in whatever order they come.
     """
-    others = [c for c in source.columns if c not in keys and c != "ingestion_date"]
-    first = source.groupBy(*keys).agg(F.max(_earliest(others)).alias("first"))
-    rows = first.select(*[F.timestamp_micros(-F.col("first.before")).alias(c) if c == "ingestion_date" else
-                          F.col(c) if c in keys else F.col(f"first.{c}") for c in source.columns])
-    return _log_changes(rows, store, name, keys)
+    sink = _batch_sink(store, name)
+    arrived = _earliest([c for c in source.columns if c not in keys and c != "ingestion_date"])
+
+    def handle(batch: DataFrame, number: int) -> None:
+        first = earliest_per_key(batch, keys)
+        seen = _read_batches(spark, sink, keep_number=True) if number else None
+        if seen is not None:
+            seen = seen.where(F.col("batch") < number).select(*[F.col(k).alias(f"_{k}") for k in keys], arrived.alias("_seen"))
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            first = first.withColumn("_arrived", arrived).join(seen, [*same, F.col("_seen") >= F.col("_arrived")], "left_anti") \
+                .drop("_arrived")
+        first.write.mode("overwrite").parquet(f"{sink}/batch={number}")
+
+    drain(source, store, name, handle)
+    passed = _read_batches(spark, sink)
+    # a batch that came late may hold earlier deliveries than those before it
+    return spark.createDataFrame([], source.schema) if passed is None else earliest_per_key(passed, keys).select(*source.columns)
 
 
 # Pairing the race and sprint feeds ---------------------------------------------------

@@ -34,6 +34,17 @@ def test_first_arrivals_do_not_depend_on_batches(spark, tables, tmp_path, files)
     assert same(found, earliest_per_key(laps, monitors.LAP_KEY))
 
 
+def test_a_redelivered_lap_is_not_passed_on_again(spark, tmp_path):
+    store, folder = fresh_store(spark, "t_again"), tmp_path / "laps"
+    rows = lambda day, laps: spark.createDataFrame([(1, 2, lap, day) for lap in laps], "raceId long, driverId long, lap int, position int") \
+        .withColumn("ingestion_date", F.timestamp_seconds(F.col("position") * 86400)).coalesce(1)
+    for day, laps in ((1, [1, 2, None]), (2, [2, 3, None])):
+        rows(day, laps).write.mode("append").parquet(str(folder))
+        found = monitors.stream_dedupe(spark, monitors.stream_table(spark, str(folder)), store)
+    assert {(r.lap, r.position) for r in found.collect()} == {(1, 1), (2, 1), (None, 1), (3, 2)}
+    assert spark.read.parquet(f"{store.table_dir('silver', 'lap_times_first')}/batches").count() == 4
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_provisional_points_equal_first_announcements(spark, tables, tmp_path, files):
     first, feeds = {}, []

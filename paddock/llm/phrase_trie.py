@@ -135,8 +135,8 @@ class Trie:
         """``data`` has the codes of different phrases in order, ``length`` their bytes, and ``numbers`` their numbers."""
         offset = np.cumsum(length) - length
         # nodes level by level; the edges of a node follow each other
-        node, active = np.zeros(len(length), np.int64), np.arange(len(length))
-        parents, labels, nodes, ends = [], [], 1, np.zeros(len(length), np.int64)
+        node, active = np.zeros(len(length), np.int32), np.arange(len(length), dtype=np.int32)
+        parents, labels, nodes, ends = [], [], 1, np.zeros(len(length), np.int32)
         depth = 0
         while len(active):
             label = data[offset[active] + depth]
@@ -144,23 +144,24 @@ class Trie:
             new[1:] = (node[1:] != node[:-1]) | (label[1:] != label[:-1])
             parents.append(node[new])
             labels.append(label[new])
-            node = nodes + np.cumsum(new) - 1
+            node = nodes + np.cumsum(new, dtype=np.int32) - 1
             nodes += int(new.sum())
             depth += 1
             done = length[active] == depth
             ends[active[done]] = node[done]
             node, active = node[~done], active[~done]
-        parent = np.concatenate(parents) if parents else np.zeros(0, np.int64)
-        label = np.concatenate(labels).astype(np.int64) if labels else parent
+        parent = np.concatenate(parents) if parents else np.zeros(0, np.int32)
+        label = np.concatenate(labels) if labels else np.zeros(0, np.uint8)
+        del parents, labels
         self._place(parent, label, nodes, ends, numbers)
 
     def _place(self, parent: np.ndarray, label: np.ndarray, nodes: int, ends: np.ndarray, numbers: np.ndarray) -> None:
-        fan = np.bincount(parent, minlength=nodes)
-        first = np.cumsum(fan) - fan
+        fan = np.bincount(parent, minlength=nodes).astype(np.int32)
+        first = np.cumsum(fan, dtype=np.int32) - fan
         room = len(parent) * 5 // 4 + 2_048
-        used, claimed = np.zeros(room, bool), np.zeros(room, np.int64)
+        used, claimed = np.zeros(room, bool), np.zeros(room, np.int32)
         used[:256] = True  # keeps every base above zero
-        base, random = np.zeros(nodes, np.int64), np.random.default_rng(7)
+        base, random = np.zeros(nodes, np.int32), np.random.default_rng(7)
         for size in sorted(set(fan[fan > 1].tolist()), reverse=True):
             waiting = np.flatnonzero(fan == size)
             below = label[first[waiting][:, None] + np.arange(size)]
@@ -177,10 +178,11 @@ class Trie:
                 waiting, below = waiting[~free], below[~free]
         single = np.flatnonzero(fan == 1)
         base[single] = np.flatnonzero(~used)[:len(single)] - label[first[single]]
-        state = np.zeros(nodes, np.int64)
+        del used, claimed, fan, first, single
+        state = np.zeros(nodes, np.int32)
         state[1:] = base[parent] + label  # node i + 1 is the end of edge i
         self.cells, self.found = np.full(room, -1 << 32), np.full(room, -1, np.int32)
-        self.cells[state[1:]] = state[parent] << 32
+        self.cells[state[1:]] = state[parent].astype(np.int64) << 32
         self.cells[state] += base
         self.found[state[ends]] = numbers
 

@@ -6,9 +6,9 @@ Each member is copied, as bytes and unchanged, to
 name less its extension, and the archive's name in the file name keeps every
 delivery's file unique, because the stream source ignores a path it has already
 loaded. Spark first lists the members of all archives, reading only their tables
-of contents; then every member is a task of its own, which seeks to its place in
-the archive and streams it, so that neither archives nor members are held in
-memory.
+of contents; then every member is a task of its own, or shares one where there are
+very many. Tasks seek to a member's place in the archive and stream it, so that
+neither archives nor members are held in memory.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from paddock.operators.ranking import number_in_order
 from paddock.session import cut_lineage
 
 MEMBERS_SCHEMA = "archive string, place int, member string"
+# Tasks for all members together, as starting one takes longer than copying a small file.
+MOST_TASKS = 256
 LANDED_SCHEMA = "archive string, dataset string, file_name string, bytes long, lines long"
 
 
@@ -86,6 +88,7 @@ def archive_to_landing(spark: SparkSession, archive_folder: str, landing_root: s
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archive_folder).select("path")
     members = number_in_order(archives.mapInArrow(_members, MEMBERS_SCHEMA), [F.col("archive"), F.col("place")], "n")
-    landed = members.repartitionById(max(1, members.count()), F.col("n") - 1).select("archive", "place", "member") \
+    tasks = max(1, min(members.count(), MOST_TASKS))
+    landed = members.repartitionById(tasks, (F.col("n") - 1) % tasks).select("archive", "place", "member") \
         .mapInArrow(_copier(landing_root), LANDED_SCHEMA)
     return cut_lineage(landed)

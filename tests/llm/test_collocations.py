@@ -90,3 +90,13 @@ def test_texts_are_read_as_often_for_many_phrases(spark, monkeypatch, rows):
     frame = spark.createDataFrame([(r[0], r[1]) for r in rows], "text string, lang string").mapInArrow(seen, "text string, lang string")
     assert len(co.collocations(frame).collect()) > 100
     assert read.value == 3 * len(rows)
+
+
+def test_a_trie_is_built_in_little_memory():
+    codes = np.arange(200_000, dtype=">u4") * 7
+    letters = codes.view(np.uint8).reshape(-1, 4)[:, 1:].ravel()
+    tracemalloc.start()
+    Trie(letters, np.full(len(codes), 3), np.arange(len(codes)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < PEAK * len(codes)

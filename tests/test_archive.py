@@ -32,3 +32,15 @@ def test_members_land_unchanged_in_a_task_each(spark, tmp_path):
 def test_no_archives(spark, tmp_path):
     (tmp_path / "zips").mkdir()
     assert archive.archive_to_landing(spark, str(tmp_path / "zips"), str(tmp_path / "landing")).count() == 0
+
+
+def test_very_many_members_share_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "MOST_TASKS", 3)
+    (tmp_path / "zips").mkdir()
+    with zipfile.ZipFile(tmp_path / "zips" / "monday.zip", "w") as z:
+        for i in range(10):
+            z.writestr(f"set{i}.csv", f"a\n{i}\n")
+    landed = archive.archive_to_landing(spark, str(tmp_path / "zips"), str(tmp_path / "landing"))
+    assert landed.rdd.getNumPartitions() == 3 and landed.count() == 10
+    for i in range(10):
+        assert (tmp_path / "landing" / f"set{i}" / f"monday__set{i}.csv").read_text() == f"a\n{i}\n"

@@ -1,7 +1,9 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from paddock.plans.silver import fresh_store
-from paddock.sources.tables import AmbiguousMergeError, merge_rows
+from paddock.sources.tables import AmbiguousMergeError, check_unambiguous, merge_rows
 
 SCHEMA = "k int, v string"
 
@@ -68,3 +70,8 @@ def test_composite_key_merge(spark):
     source = spark.createDataFrame([(1, 2, "z"), (2, 1, "w")], schema)
     got = sorted(tuple(r) for r in merge_rows(target, source, ["a", "b"]).collect())
     assert got == [(1, 1, "x"), (1, 2, "z"), (2, 1, "w")]
+
+
+def test_the_target_is_not_read_to_check_a_source_without_repeated_keys(spark):
+    unreadable = spark.range(3).select(F.raise_error(F.lit("read")).cast("int").alias("k"))
+    check_unambiguous(unreadable, spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), ["k"])

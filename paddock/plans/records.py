@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paddock.functions.cleaning import null_markers, trim_columns
 from paddock.functions.names import snake_case_columns
 from paddock.operators.dedupe import keep_first
+from paddock.operators.layout import dealt_by_key
 from paddock.plans.silver import SPECS, SilverFrames, fresh_store
 from paddock.session import cut_lineage
 from paddock.sources.datasets import read_table
@@ -82,10 +83,13 @@ def layer_reconciliation(frames: SilverFrames) -> DataFrame:
         "bronze", "different", "kept", "silver", "orphans")]).withColumn("dataset", F.lit(name))
     parts = []
     for name in DATASETS:
-        bronze, silver = frames.bronze(name), frames[name]
-        parts.append(one(bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("n")), name,
-                         bronze=F.sum("n"), different=F.count(F.lit(1))))
-        parts.append(one(bronze.select(*SPECS[name].keys).distinct(), name, kept=F.count(F.lit(1))))
+        keys, silver = SPECS[name].keys, frames[name]
+        bronze = dealt_by_key(frames.bronze(name), keys)
+        in_order = Window.partitionBy(*keys).orderBy(*[c for c in bronze.columns if c not in keys])
+        # equal rows share a rank, so only the first of them has its own number as its rank
+        places = bronze.select(F.row_number().over(in_order).alias("number"), F.rank().over(in_order).alias("rank"))
+        parts.append(one(places, name, bronze=F.count(F.lit(1)), different=F.count_if(F.col("number") == F.col("rank")),
+                         kept=F.count_if(F.col("number") == 1)))
         ids = [c for c, table in REFERENCES.items() if c in silver.columns and table != name]
         rows = silver.groupBy(*ids).agg(F.count(F.lit(1)).alias("n"))
         orphan = F.lit(False)

@@ -18,6 +18,7 @@ from paddock.functions.cleaning import is_missing_text
 from paddock.functions.clock import iso_date
 from paddock.functions.names import snake_case_column
 from paddock.operators.dedupe import latest_per_key
+from paddock.operators.layout import dealt_by_key
 from paddock.plans.silver import SilverFrames, fresh_store
 from paddock.sources.datasets import read_table, required_columns
 from paddock.sources.tables import AmbiguousMergeError
@@ -149,7 +150,7 @@ def run_upsert_single_key(spark, tables_dir):
 def run_upsert_composite_key(spark, tables_dir,
                              cutoff: _dt.datetime = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)):
     """Merge lap timing deliveries from ``cutoff`` on into the earlier ones."""
-    bronze = read_table(spark, tables_dir, "lap_times")
+    bronze = dealt_by_key(read_table(spark, tables_dir, "lap_times"), LAP_KEY)
     split = F.col("ingestion_date") < F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
     store = fresh_store(spark, "upsertn")
     store.publish("silver", "lap_times_merged", latest_per_key(bronze.where(split), LAP_KEY))

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from paddock.operators import layout
-from paddock.plans import records
+from paddock.plans import quality, records
 
 
 def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
@@ -49,3 +49,13 @@ def test_copies_and_older_deliveries_are_told_apart(spark, tmp_path, monkeypatch
     # no task groups whole rows, as its memory would grow with the pieces of the files
     account.explain()
     assert "keys=[raceId" not in capfd.readouterr().out
+
+
+def test_laps_are_not_ranked_before_they_are_dealt(spark, tmp_path, monkeypatch):
+    rows = [(race, 1, lap, 1, "1:30", 90, day) for race in range(5) for lap in range(4) for day in ("2023-05-01", "2024-05-01")[:1 + lap % 2]]
+    tables, dealt = _laps(spark, tmp_path, rows), []
+    monkeypatch.setattr(layout, "TASK_ROWS", 1)
+    monkeypatch.setattr(quality, "latest_per_key", lambda df, keys, real=quality.latest_per_key: dealt.append(df) or real(df, keys))
+    merged = quality.run_upsert_composite_key(spark, tables)
+    assert merged.count() == 20 and merged.where("ingestion_date >= '2024-01-01'").count() == 10
+    assert [df.rdd.getNumPartitions() for df in dealt] == [30, 30]

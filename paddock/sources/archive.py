@@ -87,7 +87,9 @@ def archive_to_landing(spark: SparkSession, archive_folder: str, landing_root: s
     that the copies are made once.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archive_folder).select("path")
-    members = number_in_order(archives.mapInArrow(_members, MEMBERS_SCHEMA), [F.col("archive"), F.col("place")], "n")
+    # kept, as ordering them reads them twice and every archive would be opened again
+    listed = cut_lineage(archives.mapInArrow(_members, MEMBERS_SCHEMA))
+    members = number_in_order(listed, [F.col("archive"), F.col("place")], "n")
     tasks = max(1, min(members.count(), MOST_TASKS))
     landed = members.repartitionById(tasks, (F.col("n") - 1) % tasks).select("archive", "place", "member") \
         .mapInArrow(_copier(landing_root), LANDED_SCHEMA)

@@ -44,3 +44,21 @@ def test_very_many_members_share_tasks(spark, tmp_path, monkeypatch):
     assert landed.rdd.getNumPartitions() == 3 and landed.count() == 10
     for i in range(10):
         assert (tmp_path / "landing" / f"set{i}" / f"monday__set{i}.csv").read_text() == f"a\n{i}\n"
+
+
+def test_every_archive_is_listed_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "zips").mkdir()
+    for name in ("monday", "tuesday"):
+        with zipfile.ZipFile(tmp_path / "zips" / f"{name}.zip", "w") as z:
+            z.writestr("results.csv", "a\n1\n")
+    notes, members = str(tmp_path / "listed"), archive._members
+
+    def noted(batches):
+        for batch in batches:
+            with open(notes, "a") as file:
+                file.writelines(f"{path}\n" for path in batch.column(0).to_pylist())
+            yield from members([batch])
+
+    monkeypatch.setattr(archive, "_members", noted)
+    assert archive.archive_to_landing(spark, str(tmp_path / "zips"), str(tmp_path / "landing")).count() == 2
+    assert len((tmp_path / "listed").read_text().splitlines()) == 2

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,8 @@ import pytest
 from paddock.llm import collocations as co
 from paddock.llm.phrase_trie import Trie, Words
 
+# Bytes per phrase that building a trie may take at most; with wider numbers for its nodes it took 68.
+PEAK = 50
 SCHEMA = "doc_id long, text string, lang string, phrase string, words int, f int"
 
 

@@ -58,26 +58,48 @@ def refresh_seasons(store: LayerStore, feeds: dict[str, DataFrame], arrived: dic
         .select(F.col("year").cast("int").alias("year"), "standing", "driver_name", "points", "wins", "podiums")
 
 
-def totals_by_level(results: DataFrame, sprint_results: DataFrame, races: DataFrame) -> DataFrame:
-    """Each season's totals per driver within a team, per driver, per team and for all, from one pass.
+def totals_per_driver_in_team(results: DataFrame, sprint_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each season's totals per driver within a team, with the races that it adds to each level above.
 
-    Sprints add points, races and drivers, but no wins or podiums; they count
-    without a race result too. Rows of unknown races do not.
+    A race counts at the first of its rows in a group: ``races`` has those of the
+    driver in the team, and ``driver_races``, ``team_races`` and ``season_races``
+    add up to the different races of a driver, a team and a season. So no step
+    holds a copy of the rows for every level.
     """
     entry = ["race_id", "driver_id", "constructor_id", "points"]
     rows = results.select(*entry, "position").unionByName(sprint_results.select(*entry, F.lit(None).cast("int").alias("position"))) \
         .join(races.select("race_id", "year"), "race_id")
-    year, team, driver = F.col("year"), F.col("constructor_id"), F.col("driver_id")
-    # which of the two ids a row is summed over
-    level = F.when(F.grouping("constructor_id") == 0, F.when(F.grouping("driver_id") == 0, "driver_in_team").otherwise("team")) \
-        .otherwise(F.when(F.grouping("driver_id") == 0, "driver").otherwise("season"))
-    # distinct drivers are counted on a copy, as the id itself is blanked where it is summed over
-    return rows.withColumn("who", F.col("driver_id")) \
-        .groupingSets([[year, team, driver], [year, driver], [year, team], [year]], year, team, driver).agg(
-            level.alias("level"), F.coalesce(F.sum(F.col("points").cast("double")), F.lit(0.0)).alias("points"),
-            F.count_if(F.col("position") == 1).alias("wins"), F.count_if(F.col("position").between(1, 3)).alias("podiums"),
-            F.count_distinct("race_id").alias("races"), F.count_distinct("who").alias("drivers")) \
-        .select("year", "level", "constructor_id", "driver_id", "points", "wins", "podiums", "races", "drivers")
+    race, total = ["race_id", "year"], ["year", "constructor_id", "driver_id"]
+    # joining, ordering and adding up are dealt to tasks of their own, so that none holds the rows for all three
+    rows = rows.repartition(*race)
+    # the first three windows share one order of the rows
+    firsts = {"season_races": (race, ["constructor_id", "driver_id", "points"]), "team_races": ([*race, "constructor_id"], ["driver_id", "points"]),
+              "races": ([*race, "constructor_id", "driver_id"], ["points"]), "driver_races": ([*race, "driver_id"], ["constructor_id"])}
+    for name, (group, order) in firsts.items():
+        rows = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1)
+    return rows.repartition(*total).groupBy(*total).agg(
+        F.sum(F.col("points").cast("double")).alias("points"), F.count_if(F.col("position") == 1).alias("wins"),
+        F.count_if(F.col("position").between(1, 3)).alias("podiums"), *[F.count_if(name).alias(name) for name in firsts])
+
+
+def totals_by_level(results: DataFrame, sprint_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each season's totals per driver within a team, per driver, per team and for all.
+
+    Sprints add points, races and drivers, but no wins or podiums; they count
+    without a race result too. Rows of unknown races do not.
+    """
+    in_team = cut_lineage(totals_per_driver_in_team(results, sprint_results, races))
+
+    def total(level: str, *ids: str) -> DataFrame:
+        return in_team.groupBy("year", *ids).agg(
+            F.lit(level).alias("level"), *[F.sum(c).alias(c) for c in ("points", "wins", "podiums")],
+            F.sum(f"{level}_races").alias("races"), F.count_distinct("driver_id").alias("drivers"))
+
+    levels = in_team.withColumns({"level": F.lit("driver_in_team"), "drivers": F.col("driver_id").isNotNull().cast("long")})
+    for upper in (total("driver", "driver_id"), total("team", "constructor_id"), total("season")):
+        levels = levels.unionByName(upper, allowMissingColumns=True)
+    return levels.select("year", "level", "constructor_id", "driver_id", F.coalesce("points", F.lit(0.0)).alias("points"),
+                         "wins", "podiums", "races", "drivers")
 
 
 def _versions(bronze: DataFrame, name: str) -> DataFrame:

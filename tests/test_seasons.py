@@ -48,6 +48,23 @@ def test_levels_add_up(spark, tables):
     assert found == {k: (p, w, q, len(a), len(b)) for k, (p, w, q, a, b) in want.items()}
 
 
+def test_levels_count_races_once_without_copies_of_the_rows(spark):
+    entries = "race_id long, driver_id long, constructor_id long, points float, position int"
+    results = spark.createDataFrame([(1, 7, 3, 25.0, 1), (1, 8, 3, None, None), (2, 7, 4, 18.0, 2), (2, None, 4, 1.0, 9), (9, 7, 3, 5.0, 1)], entries)
+    sprints = spark.createDataFrame([(1, 7, 3, 8.0, 1), (1, 7, 4, 2.5, 6)], entries)
+    races = spark.createDataFrame([(1, 2024), (2, 2024)], "race_id long, year int")
+    found = seasons.totals_by_level(results, sprints, races)
+    assert rows(found) == sorted([
+        (2024, "driver_in_team", 3, 7, 33.0, 1, 1, 1, 1), (2024, "driver_in_team", 3, 8, 0.0, 0, 0, 1, 1),
+        (2024, "driver_in_team", 4, 7, 20.5, 0, 1, 2, 1), (2024, "driver_in_team", 4, None, 1.0, 0, 0, 1, 0),
+        (2024, "driver", None, 7, 53.5, 1, 2, 2, 1), (2024, "driver", None, 8, 0.0, 0, 0, 1, 1), (2024, "driver", None, None, 1.0, 0, 0, 1, 0),
+        (2024, "team", 3, None, 33.0, 1, 1, 1, 2), (2024, "team", 4, None, 21.5, 0, 1, 2, 1),
+        (2024, "season", None, None, 54.5, 1, 2, 2, 2)], key=str)
+    # Spark copies every row for each level or column that it counts apart
+    for frame in (found, seasons.totals_per_driver_in_team(results, sprints, races)):
+        assert "Expand" not in frame._jdf.queryExecution().toString()
+
+
 def test_history_equals_what_had_arrived(spark, tables):
     races = clean(read_table(spark, tables, "races"), "races").cache()
     feeds = [read_table(spark, tables, name).cache() for name in seasons.FEEDS]

stream_dedupe_lap_times: reduce laps a second time only if late ones came

Symptom: The stream wrote each lap once, and then all written laps were dealt by key and sorted again to be read.
Evidence: For 9.9 million laps (0.06 GB) the profiler counted 436 MB shuffled, half of it in the second reduction, and 976 JVM CPU seconds per GB.
Fix: Where all rows of each batch arrived after those of the batches before it, no key can have been passed on twice, and the stored rows are read as they are. Otherwise they are reduced as before.
Effect: at 1 GB of input CPU 973 -> 712 s, shuffle 5.18 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 872 -> 772 MB; at 6 GB of input CPU 4330 -> 3566 s, shuffle 31.09 -> 15.58 GB, spill 12.94 -> 0.00 GB, read 11.14 -> 11.14 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 774 -> 607 s, shuffle 4.27 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -11,6 +11,7 @@ idempotent.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +101,20 @@ def _earliest(row_columns: Sequence[str], id_column: str | None = None) -> Colum
 
 # Deduplicating the lap feed ------------------------------------------------------
 
+def _arrived_in_order(passed: DataFrame, sink: str) -> bool:
+    """Whether all rows of each batch below ``sink`` arrived after those of the batches before it.
+
+    A key that was passed on before is then never passed on again.
+    """
+    path = passed.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
+    if len(path.getFileSystem(passed.sparkSession.sparkContext._jsc.hadoopConfiguration()).listStatus(path)) < 2:
+        return True
+    at = F.coalesce(F.unix_micros("ingestion_date"), F.lit(2 ** 63 - 1))  # rows without a time count as the latest
+    spans = passed.groupBy("batch").agg(F.min(at).alias("first"), F.max(at).alias("last")).orderBy("batch").collect()  # one row per batch
+    last = accumulate((span.last for span in spans), max)
+    return all(before < span.first for before, span in zip(last, spans[1:]))
+
+
 def stream_dedupe(spark: SparkSession, source: DataFrame, store: LayerStore,
                   keys=LAP_KEY, name: str = "lap_times_first") -> DataFrame:
     """Pass each key on once, at its first arrival.
@@ -124,9 +139,11 @@ def stream_dedupe(spark: SparkSession, source: DataFrame, store: LayerStore,
         first.write.mode("overwrite").parquet(f"{sink}/batch={number}")
 
     drain(source, store, name, handle)
-    passed = _read_batches(spark, sink)
+    passed = _read_batches(spark, sink, keep_number=True)
+    if passed is None:
+        return spark.createDataFrame([], source.schema)
     # a batch that came late may hold earlier deliveries than those before it
-    return spark.createDataFrame([], source.schema) if passed is None else earliest_per_key(passed, keys).select(*source.columns)
+    return (passed if _arrived_in_order(passed, sink) else earliest_per_key(passed.drop("batch"), keys)).select(*source.columns)
 
 
 # Pairing the race and sprint feeds ---------------------------------------------------

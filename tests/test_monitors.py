@@ -45,6 +45,18 @@ def test_a_redelivered_lap_is_not_passed_on_again(spark, tmp_path):
     assert spark.read.parquet(f"{store.table_dir('silver', 'lap_times_first')}/batches").count() == 4
 
 
+@pytest.mark.parametrize("days,dealt_again", [([1], False), ([1, 2, None], False), ([1, 1], True), ([2, 3, 1], True), ([None, None], True), ([None, 2], True)])
+def test_first_arrivals_are_dealt_again_only_if_late_ones_came(spark, tmp_path, days, dealt_again):
+    store, folder = fresh_store(spark, "t_order"), tmp_path / "laps"
+    for number, day in enumerate(days):
+        spark.createDataFrame([(1, None, 1, number, day), (1, 2, number, 5, day)], "raceId long, driverId long, lap int, position int, day int") \
+            .select("raceId", "driverId", "lap", "position", F.timestamp_seconds(F.col("day") * 86400).alias("ingestion_date")) \
+            .coalesce(1).write.mode("append").parquet(str(folder))
+        found = monitors.stream_dedupe(spark, monitors.stream_table(spark, str(folder)), store)
+    assert same(found, earliest_per_key(spark.read.parquet(str(folder)), monitors.LAP_KEY))
+    assert ("Exchange" in found._jdf.queryExecution().executedPlan().toString()) == dealt_again
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_provisional_points_equal_first_announcements(spark, tables, tmp_path, files):
     first, feeds = {}, []
